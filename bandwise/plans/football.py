@@ -53,15 +53,19 @@ def competition_lookup(competitions: DataFrame) -> DataFrame:
                        .select("tournament", "competition").distinct()
 
 
-def matches_with_competition(current: DataFrame, competitions: DataFrame) -> DataFrame:
-    """Match key, competition and decade for every listed current record.
+def matches_with_competition(current: DataFrame, competitions: DataFrame,
+                             extra: list[str] | None = None) -> DataFrame:
+    """Match key, competition and decade (plus ``extra`` columns of the
+    current record) for every listed current record.
 
     The lookup is a hand-kept table of a few dozen rows; it is broadcast only
     after its size is checked, otherwise the planner joins by shuffle.
     """
+    extra = list(extra or [])
     lookup = broadcast_if_small(competition_lookup(competitions))
-    joined = current.select(*MATCH_KEY, "tournament").join(lookup, "tournament", "inner")
-    return joined.select(*MATCH_KEY, "competition", decade_of("date").alias("decade"))
+    joined = current.select(*MATCH_KEY, "tournament", *[c for c in extra if c != "tournament"]) \
+                    .join(lookup, "tournament", "inner")
+    return joined.select(*MATCH_KEY, "competition", decade_of("date").alias("decade"), *extra)
 
 
 def matches_from_tables(results: DataFrame, competitions: DataFrame) -> DataFrame:
