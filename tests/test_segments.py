@@ -24,3 +24,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_partitioned_export_round_trip(spark, data_dir, tmp_path):
+    from bandwise.plans import exports
+    from bandwise.sources.tables import Tables
+    goals = Tables(spark, data_dir).goals
+    path = str(tmp_path / "goals_by_decade")
+    exports.export_goals_by_decade(goals.limit(50), path)
+    result = exports.export_goals_by_decade(goals, path)
+    assert_matches_sql(result, data_dir, exports.GOALS_PARTITIONED_EXPORT_SQL)
+    decades = {p.name for p in (tmp_path / "goals_by_decade").iterdir() if p.name.startswith("decade=")}
+    assert decades == {f"decade={r['decade']}" for r in result.select("decade").distinct().collect()}
