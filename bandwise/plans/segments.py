@@ -184,9 +184,12 @@ def goal_segment_report(sums: DataFrame, counts: DataFrame, min_decade: int = MI
 
 
 def goal_segment_report_from_tables(goals: DataFrame, results: DataFrame, competitions: DataFrame,
-                                    segments: DataFrame) -> DataFrame:
-    matches = matches_from_tables(results, competitions)
-    return goal_segment_report(segment_goal_sums(goals, matches, segments), match_counts(matches))
+                                    segments: DataFrame, min_decade: int = MIN_DECADE) -> DataFrame:
+    # Filtering the matches once, before they feed both the sums and the
+    # counts, makes the two branches share one plan (and one shuffle).
+    matches = filter_min(matches_from_tables(results, competitions), "decade", min_decade)
+    return goal_segment_report(segment_goal_sums(goals, matches, segments), match_counts(matches),
+                               min_decade)
 
 
 def goal_segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
