@@ -17,12 +17,13 @@ GOALS_BY_DECADE = StructType(list(GOALSCORERS.fields) + [StructField("decade", I
 def export_goals_by_decade(goals: DataFrame, path: str) -> DataFrame:
     """Write every goal row to ``path/decade=<d>/``, replacing the folder.
 
-    Rows are clustered by decade before the write so each task writes few
-    files; the folder is read back (partition pruning on ``decade`` makes
-    per-decade reads cheap for downstream jobs).
+    The rebalance hint clusters rows by decade before the write, so each
+    decade gets few files, while adaptive execution splits a decade that
+    holds a large share of the rows over several tasks.  The folder is read
+    back; partition pruning on ``decade`` keeps per-decade reads cheap.
     """
     keyed = goals.withColumn("decade", decade_of("date"))
-    write_partitioned(keyed.repartition("decade", "home_team"), path, ["decade"])
+    write_partitioned(keyed.hint("rebalance", "decade"), path, ["decade"])
     return goals.sparkSession.read.schema(GOALS_BY_DECADE).parquet(path)
 
 

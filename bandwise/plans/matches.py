@@ -2,7 +2,10 @@
 
 All of them start from :func:`current_results`, one partial-then-final
 aggregate per match key.  Per-team reports see each match twice (home and
-away view, a ``union`` without a shuffle) and aggregate or window by team.
+away view, a ``union`` without a shuffle).  They aggregate by team, and
+where they need a side's previous matches they look them up by table-wide
+position instead of windowing over the side's whole history, so one side
+with a large share of all matches does not become one task.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bandwise.functions.columns import decade_of, first_token
 from bandwise.operators.ids import sequential_ids
+from bandwise.operators.sequences import ordered_positions, preceding_rows, previous_row
 from bandwise.plans.football import (CURRENT_RESULTS_SQL, MATCH_KEY, SCORED_RESULTS_SQL, appearances,
                                      current_results, current_results_with_versions,
                                      matches_with_competition, points_expr, scored)
@@ -266,18 +270,28 @@ SELECT team, CAST(year(date) AS INTEGER) AS year, count(*) AS played,
 FROM appearances GROUP BY 1, 2"""
 
 
-def _team_order():
-    return [F.col("date").asc_nulls_first(), F.col("home_team").asc_nulls_first(),
-            F.col("away_team").asc_nulls_first()]
+TEAM_ORDER = ["date", "home_team", "away_team", "side"]
+
+
+def _sides(current: DataFrame) -> DataFrame:
+    """Each match twice, home side first (``side`` 0) then away side (1)."""
+    home = current.select(*MATCH_KEY, F.col("home_team").alias("team"), F.lit(0).alias("side"))
+    away = current.select(*MATCH_KEY, F.col("away_team").alias("team"), F.lit(1).alias("side"))
+    return home.unionByName(away)
 
 
 def team_rest_days(results: DataFrame) -> DataFrame:
-    """Days since each side's previous match, for every match (scored or not)."""
-    current = current_results(results).select(*MATCH_KEY)
-    sides = current.select(*MATCH_KEY, F.col("home_team").alias("team")).unionByName(
-        current.select(*MATCH_KEY, F.col("away_team").alias("team")))
-    previous = F.lag("date").over(Window.partitionBy("team").orderBy(*_team_order()))
-    return sides.withColumn("rest_days", F.date_diff(F.col("date"), previous).cast("int"))
+    """Days since each side's previous match, for every match (scored or not).
+
+    A side's matches are ordered by date, home side and away side; the
+    previous one is found by position rather than by a window over the
+    side's whole history (see :mod:`bandwise.operators.sequences`).
+    """
+    sides = _sides(current_results(results).select(*MATCH_KEY))
+    positioned = ordered_positions(sides, ["team"], TEAM_ORDER)
+    with_prev = previous_row(positioned, ["team"], "pos", ["date"])
+    return with_prev.select(*MATCH_KEY, "team",
+                            F.date_diff(F.col("date"), F.col("prev_date")).cast("int").alias("rest_days"))
 
 
 def team_rest_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,13 +307,20 @@ FROM sides"""
 
 
 def team_form_last_five(results: DataFrame, span: int = 5) -> DataFrame:
-    """Points each side took from its previous ``span`` scored matches."""
-    apps = appearances(scored(current_results(results))).withColumn("points", points_expr())
-    before = Window.partitionBy("team").orderBy(*_team_order()).rowsBetween(-span, -1)
-    return apps.select(
-        *MATCH_KEY, "team",
-        F.coalesce(F.sum("points").over(before), F.lit(0)).cast("int").alias("points_last5"),
-        F.count("points").over(before).cast("int").alias("matches_counted"))
+    """Points each side took from its previous ``span`` scored matches.
+
+    Each appearance is joined to the ``span`` appearances before it by
+    position, so a side with a very long history is spread over many tasks.
+    """
+    apps = appearances(scored(current_results(results))).withColumns({
+        "points": points_expr(), "side": F.when(F.col("is_home"), 0).otherwise(1)})
+    positioned = ordered_positions(apps.select(*MATCH_KEY, "team", "side", "points"), ["team"], TEAM_ORDER)
+    earlier = preceding_rows(positioned, ["team"], "pos", ["points"], span)
+    form = earlier.groupBy("team", "pos").agg(F.sum("prev_points").alias("pts"),
+                                              F.count(F.lit(1)).alias("n"))
+    return positioned.join(form, ["team", "pos"], "left").select(
+        *MATCH_KEY, "team", F.coalesce(F.col("pts"), F.lit(0)).cast("int").alias("points_last5"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("matches_counted"))
 
 
 def team_form_last_five_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,20 +340,21 @@ FROM pts WINDOW w AS (PARTITION BY team ORDER BY date, home_team, away_team
 def team_scoring_streaks(results: DataFrame) -> DataFrame:
     """Longest run of consecutive scored matches in which each side scored.
 
-    Gaps and islands: an appearance's position minus its position among the
-    side's scoring appearances is constant along a run, so runs become
-    groups of an ordinary aggregate; the earliest longest run wins.
+    Gaps and islands without a per-team window: every appearance gets a
+    table-wide position in (team, date, home, away) order and every scoring
+    appearance a second position among scoring appearances in the same
+    order.  Along a run both grow by one per appearance, so their difference
+    names the run; runs become groups of an ordinary aggregate, and the
+    earliest longest run wins.
     """
-    apps = appearances(scored(current_results(results)))
-    by_team = Window.partitionBy("team").orderBy(*_team_order())
-    numbered = apps.withColumns({"pos": F.row_number().over(by_team),
-                                 "hit": F.col("goals_for") >= 1})
-    by_flag = Window.partitionBy("team", "hit").orderBy("pos")
-    runs = (numbered.where("hit")
-            .withColumn("island", F.col("pos") - F.row_number().over(by_flag))
-            .groupBy("team", "island")
-            .agg(F.count(F.lit(1)).alias("length"), F.min("pos").alias("first_pos"),
-                 F.min_by("date", "pos").alias("start"), F.max_by("date", "pos").alias("end")))
+    apps = appearances(scored(current_results(results))).select(
+        *MATCH_KEY, "team", F.when(F.col("is_home"), 0).otherwise(1).alias("side"),
+        (F.col("goals_for") >= 1).alias("hit"))
+    positioned = ordered_positions(apps, ["team"], TEAM_ORDER)
+    hits = ordered_positions(positioned.where("hit"), ["team"], TEAM_ORDER, "hit_pos")
+    runs = hits.groupBy("team", (F.col("pos") - F.col("hit_pos")).alias("island")).agg(
+        F.count(F.lit(1)).alias("length"), F.min("pos").alias("first_pos"),
+        F.min_by("date", "pos").alias("start"), F.max_by("date", "pos").alias("end"))
     best = runs.groupBy("team").agg(
         F.max(F.struct(F.col("length"), (-F.col("first_pos")).alias("neg_pos"),
                        F.col("start"), F.col("end"))).alias("b"))

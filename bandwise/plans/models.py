@@ -39,21 +39,29 @@ def prior_form(matches: DataFrame) -> DataFrame:
     ``ppg`` points per match and ``gd`` goal difference per match over all
     earlier matches, ``recent_ppg`` over the previous two years, each
     shrunk toward league average by a few pseudo-matches, and ``played``.
+    Appearances are first summed per side and day, so the range windows run
+    over a side's distinct match days, a number the calendar bounds however
+    many matches the side has.
     """
     apps = appearances(matches).withColumns({"points": points_expr(), "day": F.unix_date("date")})
+    per_day = apps.groupBy("team", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("points").alias("pts"),
+        F.sum(F.col("goals_for") - F.col("goals_against")).alias("gd_sum"))
     team = Window.partitionBy("team").orderBy("day")
     before = team.rangeBetween(Window.unboundedPreceding, -1)
     recent = team.rangeBetween(-730, -1)
     k = FORM_PRIOR_MATCHES
-    return apps.select(
-        *MATCH_KEY, "team", "is_home",
-        F.count(F.lit(1)).over(before).alias("played"),
-        ((F.coalesce(F.sum("points").over(before), F.lit(0)) + k * LEAGUE_POINTS_PER_MATCH)
-         / (F.count(F.lit(1)).over(before) + k)).alias("ppg"),
-        (F.coalesce(F.sum(F.col("goals_for") - F.col("goals_against")).over(before), F.lit(0))
-         / (F.count(F.lit(1)).over(before) + k)).alias("gd"),
-        ((F.coalesce(F.sum("points").over(recent), F.lit(0)) + k * LEAGUE_POINTS_PER_MATCH)
-         / (F.count(F.lit(1)).over(recent) + k)).alias("recent_ppg"))
+
+    def total(c: str, frame) -> Column:
+        return F.coalesce(F.sum(c).over(frame), F.lit(0))
+
+    form = per_day.select(
+        "team", "day", total("n", before).alias("played"),
+        ((total("pts", before) + k * LEAGUE_POINTS_PER_MATCH) / (total("n", before) + k)).alias("ppg"),
+        (total("gd_sum", before) / (total("n", before) + k)).alias("gd"),
+        ((total("pts", recent) + k * LEAGUE_POINTS_PER_MATCH) / (total("n", recent) + k))
+        .alias("recent_ppg"))
+    return apps.select(*MATCH_KEY, "team", "is_home", "day").join(form, ["team", "day"]).drop("day")
 
 
 FEATURES = ["neutral_venue", "ppg_diff", "gd_diff", "recent_ppg_diff", "home_log_played",

@@ -59,4 +59,6 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, schema: Struc
         .join(touched, partition, "left_semi")
     merged = latest_per_key(stored.unionByName(incoming), keys, order_by)
     ensure_checkpoint_dir(spark)
-    overwrite_partitions(merged.checkpoint(eager=True), path, [partition])
+    # The rebalance hint lets adaptive execution cluster rows by partition
+    # value (few files per partition) while splitting an oversized one.
+    overwrite_partitions(merged.checkpoint(eager=True).hint("rebalance", partition), path, [partition])
