@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bandwise.functions.bounds import lower_bound, upper_bound
 from bandwise.functions.columns import decade_of
 from bandwise.operators.latest import latest_per_key, latest_with_versions
+from bandwise.operators.sizing import broadcast_if_small
 from bandwise.sources.schemas import MATCH_RESULTS
 
 MATCH_KEY = ["date", "home_team", "away_team"]
@@ -57,13 +58,13 @@ def matches_with_competition(current: DataFrame, competitions: DataFrame,
     """Match key, competition and decade (plus ``extra`` columns of the
     current record) for every listed current record.
 
-    The lookup is a hand-kept table of a few dozen rows, but nothing forces
-    a broadcast: its distinct step ends in a shuffle, whose measured size
-    lets adaptive execution turn the join into a broadcast hash join when
-    it is small and keep the sort-merge join when it is not.
+    The lookup is a hand-kept table of a few dozen rows.  It is broadcast
+    after its row count is checked, so the match side is never shuffled by
+    tournament (one tournament, friendlies, holds a large share of all
+    matches); past the bound the planner's own choice applies.
     """
     extra = list(extra or [])
-    lookup = competition_lookup(competitions)
+    lookup = broadcast_if_small(competition_lookup(competitions))
     joined = current.select(*MATCH_KEY, "tournament", *[c for c in extra if c != "tournament"]) \
                     .join(lookup, "tournament", "inner")
     return joined.select(*MATCH_KEY, "competition", decade_of("date").alias("decade"), *extra)

@@ -79,20 +79,23 @@ def result_version_history(results: DataFrame) -> DataFrame:
 
     Versions are numbered by arrival (ties by the remaining columns, nulls
     first); a version is valid from its own arrival until the next one's.
-    The window partitions by match key, and a key has only its distinct
-    versions after the deduplicating aggregate.
+    Exact repeats are removed by an aggregate, then versions get table-wide
+    positions in (match key, arrival, ...) order; a version's number is its
+    position minus the key's first position, and its successor is the row
+    one position later, so no task has to hold all versions of one key.
     """
-    ordered = Window.partitionBy(*MATCH_KEY).orderBy(
-        *[F.col(c).asc_nulls_first() for c in HISTORY_ORDER])
-    versions = results.distinct().withColumns({
-        "version": F.row_number().over(ordered).cast("int"),
-        "valid_to": F.lead("loaded_at").over(ordered),
-        "_next": F.lead(F.lit(1)).over(ordered),
-    })
+    positioned = ordered_positions(results.distinct(), MATCH_KEY, HISTORY_ORDER)
+    first = positioned.groupBy(*MATCH_KEY).agg(F.min("pos").alias("_first"))
+    nxt = positioned.select(*[F.col(k).alias(f"_n_{k}") for k in MATCH_KEY],
+                            (F.col("pos") - 1).alias("_n_pos"), F.col("loaded_at").alias("valid_to"))
+    condition = [positioned[k] == nxt[f"_n_{k}"] for k in MATCH_KEY] + \
+        [positioned["pos"] == nxt["_n_pos"]]
+    versions = positioned.join(first, MATCH_KEY).join(nxt, condition, "left")
     return versions.select(
         *MATCH_KEY, "home_score", "away_score", "tournament", "city", "country", "neutral",
-        "version", F.col("loaded_at").alias("valid_from"), "valid_to",
-        F.col("_next").isNull().alias("is_current"))
+        (F.col("pos") - F.col("_first") + 1).cast("int").alias("version"),
+        F.col("loaded_at").alias("valid_from"), "valid_to",
+        F.col("_n_pos").isNull().alias("is_current"))
 
 
 def result_version_history_job(spark: SparkSession, data_dir: str,

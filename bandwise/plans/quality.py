@@ -3,9 +3,9 @@ deduplication and feed latency.
 
 Audits keep every input row and name the rules it breaks; accepted and
 rejected rows are saved to separate tables so that downstream reports read
-clean data while the quarantine stays inspectable.  Lookups are joined
-without a forced broadcast: each passes through a distinct aggregate, and
-adaptive execution broadcasts it when the measured shuffle output is small.
+clean data while the quarantine stays inspectable.  Lookups are
+broadcast after a row-count check, so the large side is never shuffled by
+a skewed lookup key.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bandwise.operators.ids import sequential_ids
 from bandwise.operators.rules import apply_rules
+from bandwise.operators.sizing import broadcast_if_small
 from bandwise.plans.football import (GOAL_RECORDS_SQL, MATCH_KEY, SCORED_RESULTS_SQL, current_results,
                                      distinct_goals, scored)
 from bandwise.plans.segments import GOAL_COLUMNS
@@ -49,8 +50,9 @@ def audit_goal_rows(goals: DataFrame, results: DataFrame) -> DataFrame:
 
 def audit_result_rows(results: DataFrame, competitions: DataFrame) -> DataFrame:
     """Every result row (repeats included) with the rules it breaks."""
-    listed = competitions.where(F.col("tournament").isNotNull()).select("tournament").distinct() \
-        .withColumn("_listed", F.lit(True))
+    listed = broadcast_if_small(
+        competitions.where(F.col("tournament").isNotNull()).select("tournament").distinct()
+        .withColumn("_listed", F.lit(True)))
     joined = results.join(listed, "tournament", "left").select(*RESULT_COLUMNS, "_listed")
 
     def differs(copy: str, original: str) -> Column:
@@ -160,9 +162,9 @@ def unmapped_tournaments(results: DataFrame, competitions: DataFrame) -> DataFra
               .groupBy("tournament").agg(F.sum("n").alias("result_rows"),
                                          F.count(F.lit(1)).alias("matches")))
     listed = competitions.where(F.col("tournament").isNotNull()).select("tournament").distinct()
-    unmapped = volume.join(listed, "tournament", "left_anti")
-    suggestions = listed.groupBy(norm("tournament").alias("_norm")).agg(
-        F.min("tournament").alias("suggested"))
+    unmapped = volume.join(broadcast_if_small(listed), "tournament", "left_anti")
+    suggestions = broadcast_if_small(listed.groupBy(norm("tournament").alias("_norm")).agg(
+        F.min("tournament").alias("suggested")))
     return (unmapped.withColumn("_norm", norm("tournament"))
             .join(suggestions, "_norm", "left")
             .select("tournament", "result_rows", "matches", "suggested"))

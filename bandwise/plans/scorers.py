@@ -203,16 +203,23 @@ def timeline_records(goals: DataFrame) -> DataFrame:
 def match_goal_timeline(goals: DataFrame) -> DataFrame:
     """Running score of each match after every recorded goal.
 
-    The frame is a range over the minute, so goals of the same minute share
-    their running values.  Windows partition by match key, which holds only
-    that match's distinct goals.
+    Goals of the same minute share their running values, so records are
+    first summed per match and minute (partial aggregation), the running
+    sums are taken over those per-minute rows, and the records are joined
+    back by (match, minute).  The window holds one row per distinct minute
+    of a match, however many records the match has.
     """
-    upto = (Window.partitionBy(*MATCH_KEY).orderBy("minute")
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return timeline_records(goals).select(
-        *MATCH_KEY, "minute", "team", "scorer",
-        F.sum(_side_goals("home_team")).over(upto).cast("bigint").alias("home_running"),
-        F.sum(_side_goals("away_team")).over(upto).cast("bigint").alias("away_running"))
+    records = timeline_records(goals)
+    per_minute = records.groupBy(*MATCH_KEY, "minute").agg(
+        F.sum(_side_goals("home_team")).alias("h"), F.sum(_side_goals("away_team")).alias("a"))
+    upto = Window.partitionBy(*MATCH_KEY).orderBy("minute").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = per_minute.select(*MATCH_KEY, "minute",
+                                F.sum("h").over(upto).cast("bigint").alias("home_running"),
+                                F.sum("a").over(upto).cast("bigint").alias("away_running"))
+    return records.select(*MATCH_KEY, "minute", "team", "scorer").join(
+        running, [*MATCH_KEY, "minute"]).select(
+        *MATCH_KEY, "minute", "team", "scorer", "home_running", "away_running")
 
 
 def match_goal_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
