@@ -10,7 +10,7 @@ with a large share of all matches does not become one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwise.functions.columns import decade_of, first_token
@@ -25,7 +25,7 @@ from bandwise.sources.tables import Tables
 ID_ORDER = ["date", "home_team", "away_team", "loaded_at", "tournament", "home_score", "away_score"]
 
 
-def _outcome_counts(df: DataFrame, home: str = "home_score", away: str = "away_score") -> list:
+def _outcome_counts(home: str = "home_score", away: str = "away_score") -> list:
     return [F.count(F.lit(1)).alias("matches"),
             F.count_if(F.col(home) > F.col(away)).alias("home_wins"),
             F.count_if(F.col(home) == F.col(away)).alias("draws")]
@@ -124,7 +124,7 @@ FROM v"""
 def home_advantage_by_decade(results: DataFrame) -> DataFrame:
     """Home win share of scored matches per decade and venue neutrality."""
     counts = scored(current_results(results)).groupBy(
-        decade_of("date").alias("decade"), "neutral").agg(*_outcome_counts(results))
+        decade_of("date").alias("decade"), "neutral").agg(*_outcome_counts())
     return counts.withColumn("home_win_share", F.col("home_wins") / F.col("matches"))
 
 
@@ -184,7 +184,7 @@ def match_outcome_counts(results: DataFrame, competitions: DataFrame) -> DataFra
     matches = matches_with_competition(scored(current_results(results)), competitions,
                                        ["home_score", "away_score"])
     return matches.groupBy("competition", "decade").agg(
-        *_outcome_counts(matches),
+        *_outcome_counts(),
         F.count_if(F.col("home_score") < F.col("away_score")).alias("away_wins"))
 
 

@@ -98,3 +98,32 @@ def test_label_bounds(spark, label, parsed, defaulted):
     assert (row["lower_bound"], row["upper_bound"]) == parsed
     row = segment_dimension(df).first()
     assert (row["lower_bound"], row["upper_bound"]) == defaulted
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parsing_and_ratio_do_not_depend_on_ansi_mode(spark, ansi):
+    from bandwise.functions.columns import truncated_ratio
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        labels = spark.createDataFrame([(label,) for label, _, _ in LABELS], MINUTE_SEGMENTS)
+        got = [(r["lower_bound"], r["upper_bound"]) for r in segment_dimension(labels).collect()]
+        assert got == [d for _, _, d in LABELS]
+        pairs = spark.createDataFrame([(7, 2), (-7, 2), (1, 2), (1, 0), (1, None), (2**31 - 1, 1)],
+                                      "n int, d int")
+        ratios = [r["r"] for r in truncated_ratio(pairs, "n", "d", "r").collect()]
+        assert ratios == [3, -3, 0, None, None, 2**31 - 1]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_disjoint_segments_conserve_goals(spark, data_dir):
+    """Segments that tile [0, 180) hand every in-range goal to exactly one segment."""
+    from bandwise.sources.tables import Tables
+    goals = Tables(spark, data_dir).goals
+    tiling = spark.createDataFrame([(f"{lo}-{lo + 15}",) for lo in range(0, 180, 15)], MINUTE_SEGMENTS)
+    by_segment = segments.goals_by_segment(goals, tiling).agg(
+        F.sum("goal_rows").alias("rows"), F.sum("goals").alias("goals")).first()
+    in_range = goals.distinct().where(F.col("minute").between(0, 179)).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("goals").alias("goals")).first()
+    assert (by_segment["rows"], by_segment["goals"]) == (in_range["rows"], in_range["goals"])
