@@ -19,10 +19,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from bandwise.operators.latest import latest_per_key
-from bandwise.operators.sizing import broadcast_if_small
 from bandwise.session import ensure_checkpoint_dir
 from bandwise.sources.sinks import overwrite_partitions
 
@@ -54,7 +54,9 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, schema: Struc
     columns = [f.name for f in schema.fields]
     incoming = latest_per_key(batch.select(*columns), keys, order_by) \
         .withColumn(partition, partition_value.cast("int"))
-    touched = broadcast_if_small(incoming.select(partition).distinct())
+    # Partition values are match years: the calendar bounds their number,
+    # so the touched set is broadcast without a count.
+    touched = F.broadcast(incoming.select(partition).distinct())
     stored = spark.read.schema(_stored_schema(schema, partition)).parquet(path) \
         .join(touched, partition, "left_semi")
     merged = latest_per_key(stored.unionByName(incoming), keys, order_by)

@@ -1,5 +1,6 @@
 import pytest
 
+from bandwise.plans import segments
 from bandwise.plans import steps as s
 from tests.helpers import assert_matches_sql
 
@@ -24,3 +25,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_command_line_saves_a_report(spark, data_dir):
+    from bandwise.__main__ import available_reports, main
+    assert "goal_segment_report" in available_reports()
+    main(["goal_segment_report", data_dir, "--table", "cli_goal_segment_report"])
+    saved = spark.table("cli_goal_segment_report")
+    assert_matches_sql(saved, data_dir, segments.GOAL_SEGMENT_REPORT_SQL)
