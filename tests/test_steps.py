@@ -33,3 +33,11 @@ def test_command_line_saves_a_report(spark, data_dir):
     main(["goal_segment_report", data_dir, "--table", "cli_goal_segment_report"])
     saved = spark.table("cli_goal_segment_report")
     assert_matches_sql(saved, data_dir, segments.GOAL_SEGMENT_REPORT_SQL)
+
+
+def test_saving_a_table_again_in_a_new_catalog_entry_replaces_it(spark, data_dir):
+    from bandwise.sources.sinks import save_table
+    df = spark.range(3)
+    save_table(df, "resaved_table")
+    spark.sql("DROP TABLE resaved_table")
+    assert save_table(spark.range(7), "resaved_table").count() == 7
