@@ -72,3 +72,10 @@ def test_plans_have_no_cartesian_product_or_python(spark, data_dir, job, capsys)
     plan = capsys.readouterr().out
     for node in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_many_ranges_take_the_binned_join(spark):
+    points = spark.createDataFrame([(i, i % 500) for i in range(2000)], "pid int, v int")
+    ranges = spark.createDataFrame([(j, j, j + 3) for j in range(1500)], "rid int, lo int, hi int")
+    joined = range_join(points, ranges, "v", "lo", "hi")
+    assert joined.count() == sum(min(v, 1499) - max(v - 2, 0) + 1 for v in (i % 500 for i in range(2000)))
