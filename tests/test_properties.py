@@ -79,3 +79,35 @@ def test_many_ranges_take_the_binned_join(spark):
     ranges = spark.createDataFrame([(j, j, j + 3) for j in range(1500)], "rid int, lo int, hi int")
     joined = range_join(points, ranges, "v", "lo", "hi")
     assert joined.count() == sum(min(v, 1499) - max(v - 2, 0) + 1 for v in (i % 500 for i in range(2000)))
+
+
+def _window_inputs(plan: str) -> list[str]:
+    """For each Window node, the first exchange in its subtree (its input shuffle)."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Window [" not in line:
+            continue
+        indent = len(line) - len(line.lstrip(" :+-"))
+        for below in lines[i + 1:]:
+            if len(below) - len(below.lstrip(" :+-")) <= indent:
+                break
+            if "Exchange" in below:
+                found.append(below.strip())
+                break
+    return found
+
+
+@pytest.mark.parametrize("job", list(_jobs()))
+def test_no_window_without_partitioning(spark, data_dir, job, capsys):
+    """A window with no partition spec would move its whole input into one task."""
+    job(spark, data_dir).explain()
+    for exchange in _window_inputs(capsys.readouterr().out):
+        assert "SinglePartition" not in exchange, exchange
+
+
+def test_window_check_sees_a_global_window(spark, capsys):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    spark.range(10).withColumn("rn", F.row_number().over(Window.orderBy("id"))).explain()
+    assert any("SinglePartition" in e for e in _window_inputs(capsys.readouterr().out))
