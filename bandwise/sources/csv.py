@@ -38,21 +38,42 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
 
 
 def load_sources(spark: SparkSession, paths: Mapping[str, str],
-                 schemas: Mapping[str, StructType] | None = None, **options) -> dict[str, DataFrame]:
+                 schemas: Mapping[str, StructType] | None = None, validate: bool = True,
+                 **options) -> dict[str, DataFrame]:
     """Read several CSV exports at once, failing as a whole.
 
     Every path is resolved before any frame is returned, so a missing
-    source raises here; reads use ``FAILFAST``, so a malformed row fails the
-    first job over the sources rather than being nulled.
+    source raises here.  Reads use ``FAILFAST``; with ``validate`` (the
+    default) every field of every source is parsed in one job before the
+    frames are returned, so a malformed value anywhere fails the whole load.
+    Later jobs read only the columns they need and would not see it.
     """
     schemas = SCHEMAS if schemas is None else schemas
     options = {"mode": "FAILFAST", **options}
     frames = {}
     for name, path in paths.items():
         frames[name] = csv_scan(spark, path, schemas.get(name), **options)
+    if validate:
+        validate_sources(frames)
     return frames
 
 
+def validate_sources(frames: Mapping[str, DataFrame]) -> dict[str, int | None]:
+    """Parse every field of every frame in one job; raise on the first failure.
+
+    Each source is reduced to one checksum of all its columns, which Spark
+    cannot compute without parsing every field; only one number per source
+    reaches the driver.
+    """
+    parts = [df.select(F.lit(name).alias("source"),
+                       F.bit_xor(F.xxhash64(*df.columns)).alias("checksum"))
+             for name, df in frames.items()]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return {row["source"]: row["checksum"] for row in combined.collect()}
+
+
 def source_summary(frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row per source: name, rows read and number of columns.
 

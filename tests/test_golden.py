@@ -127,3 +127,42 @@ def test_disjoint_segments_conserve_goals(spark, data_dir):
     in_range = goals.distinct().where(F.col("minute").between(0, 179)).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("goals").alias("goals")).first()
     assert (by_segment["rows"], by_segment["goals"]) == (in_range["rows"], in_range["goals"])
+
+
+def test_csv_scan_types_and_na(spark, tmp_path):
+    # A made-up two-row export whose numeric column holds the text NA.
+    path = tmp_path / "scores.csv"
+    path.write_text("team,goals\nA,3\nB,NA\n")
+    inferred = csvsrc.csv_scan(spark, str(path))
+    assert dict(inferred.dtypes)["goals"] == "string"
+    typed = csvsrc.csv_scan(spark, str(path), nullValue="NA")
+    assert dict(typed.dtypes)["goals"] == "int"
+    assert [r["goals"] for r in typed.orderBy("team").collect()] == [3, None]
+
+
+def test_load_sources_fails_as_a_whole(spark, tmp_path):
+    present = tmp_path / "minute_segments.csv"
+    present.write_text("segment\n0-15\n")
+    with pytest.raises(Exception):
+        csvsrc.load_sources(spark, {"minute_segments": str(present),
+                                    "goalscorers": str(tmp_path / "missing.csv")})
+
+
+def test_load_sources_rejects_a_malformed_row(spark, tmp_path):
+    # Made-up exports: the second has a text value in an int column.
+    segs = tmp_path / "minute_segments.csv"
+    segs.write_text("segment\n0-15\n")
+    comps = tmp_path / "tournament_competitions.csv"
+    comps.write_text("tournament,competition\nCup,World\n")
+    results = tmp_path / "match_results.csv"
+    results.write_text("date,home_team,away_team,home_score,away_score,tournament,city,country,neutral,"
+                       "date_1,home_team_1,away_team_1,loaded_at\n"
+                       "2020-01-01,A,B,two,1,Cup,X,A,false,,,,2020-01-02T00:00:00.000000Z\n")
+    paths = {"minute_segments": str(segs), "tournament_competitions": str(comps),
+             "match_results": str(results)}
+    with pytest.raises(Exception):
+        csvsrc.load_sources(spark, paths, timestampFormat=csvsrc.ISO_TIMESTAMP)
+    results.write_text(results.read_text().replace(",two,", ",2,"))
+    frames = csvsrc.load_sources(spark, paths, timestampFormat=csvsrc.ISO_TIMESTAMP)
+    assert {r["source"]: r["row_count"] for r in csvsrc.source_summary(frames).collect()} == {
+        "minute_segments": 1, "tournament_competitions": 1, "match_results": 1}
