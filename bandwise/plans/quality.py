@@ -11,7 +11,7 @@ a skewed lookup key.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwise.operators.ids import sequential_ids
@@ -251,25 +251,48 @@ def _delays(df: DataFrame, source: str, since: str) -> DataFrame:
         (micros / F.lit(3_600_000_000.0)).alias("delay"))
 
 
+def exact_lower_median(values: DataFrame, group: list[str], value: str,
+                       bucket_width: float = 1.0) -> DataFrame:
+    """Per group: row count and the smallest value with at least half the
+    rows at or below it, without collecting or sorting whole groups.
+
+    Pass one counts rows per group and ``bucket_width`` bucket (partial
+    aggregation; the histogram is bounded by the value range, not by rows)
+    and finds, with running totals over that small histogram, the bucket
+    holding each group's median rank.  Pass two numbers only the rows of
+    those buckets in value order (a range-partitioned sort, so even one huge
+    bucket is spread over tasks) and picks the row at the remaining rank.
+    """
+    bucketed = values.withColumn("_bucket", F.floor(F.col(value) / F.lit(bucket_width)))
+    hist = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    in_group = Window.partitionBy(*group)
+    running = hist.withColumns({
+        "_total": F.sum("_n").over(in_group),
+        "_upto": F.sum("_n").over(in_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))})
+    target = running.withColumn("_rank", F.ceil(F.col("_total") / 2)).where(
+        (F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_n") < F.col("_rank"))
+    ).select(*group, "_bucket", "_total", (F.col("_rank") - (F.col("_upto") - F.col("_n"))).alias("_k"))
+    candidates = bucketed.join(broadcast_if_small(target), [*group, "_bucket"], "inner")
+    numbered = sequential_ids(candidates, [*group, value], "_pos")
+    first = numbered.groupBy(*group).agg(F.min("_pos").alias("_first"))
+    picked = numbered.join(first, group).where(F.col("_pos") - F.col("_first") + 1 == F.col("_k"))
+    return picked.select(*group, F.col("_total").alias("records"), F.col(value).alias("median"))
+
+
 def feed_latency_by_year(goals: DataFrame, results: DataFrame, since: str = FEED_START,
                          late_hours: float = LATE_HOURS) -> DataFrame:
     """Arrival delay of goal and result records after their match day.
 
-    The exact lower median of each (source, year) is found without
-    collecting a group: all delays are sorted across the cluster (range
-    partitioning splits even one huge group over many tasks) and numbered
-    1..N; a group's median is the record at position
-    ``first + ceil(n / 2) - 1``, fetched by an equi-join on the id.
+    Per source table and match year: records, the exact lower median delay
+    in hours (see :func:`exact_lower_median`) and the share arriving more
+    than ``late_hours`` after the start of the match day.
     """
     delays = _delays(goals, "goalscorers", since).unionByName(_delays(results, "match_results", since))
-    numbered = sequential_ids(delays, ["source", "year", "delay"], "pos")
-    groups = numbered.groupBy("source", "year").agg(
-        F.count(F.lit(1)).alias("records"), F.min("pos").alias("first"),
-        F.count_if(F.col("delay") > late_hours).alias("late"))
-    targets = groups.withColumn("pos", F.col("first") + F.ceil(F.col("records") / 2) - 1)
-    medians = targets.join(numbered.select("pos", "delay"), "pos", "inner")
-    return medians.select("source", "year", "records", F.col("delay").alias("median_delay_hours"),
-                          (F.col("late") / F.col("records")).alias("late_share"))
+    late = delays.groupBy("source", "year").agg(
+        (F.count_if(F.col("delay") > late_hours) / F.count(F.lit(1))).alias("late_share"))
+    medians = exact_lower_median(delays, ["source", "year"], "delay")
+    return medians.join(late, ["source", "year"]).select(
+        "source", "year", "records", F.col("median").alias("median_delay_hours"), "late_share")
 
 
 def feed_latency_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:

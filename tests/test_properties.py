@@ -111,3 +111,20 @@ def test_window_check_sees_a_global_window(spark, capsys):
     from pyspark.sql import functions as F
     spark.range(10).withColumn("rn", F.row_number().over(Window.orderBy("id"))).explain()
     assert any("SinglePartition" in e for e in _window_inputs(capsys.readouterr().out))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.floats(-50, 50, allow_nan=False)),
+                     min_size=1, max_size=60),
+       width=st.sampled_from([0.5, 3.0, 100.0]))
+def test_exact_lower_median_matches_sorting(spark, rows, width):
+    import math
+
+    from bandwise.plans.quality import exact_lower_median
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["records"], r["median"]) for r in exact_lower_median(df, ["g"], "v", width).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        values = sorted(v for k, v in rows if k == g)
+        want[g] = (len(values), values[math.ceil(len(values) / 2) - 1])
+    assert got == want
