@@ -131,7 +131,8 @@ def fit_goal_rates(matches: DataFrame, passes: int = RATE_PASSES,
     """
     spark = matches.sparkSession
     rates = matches.agg(F.avg("home_score"), F.avg("away_score")).first()
-    home_rate, away_rate = float(rates[0]), float(rates[1])
+    # With no fitting matches the factors stay 1 and the rates fall back to 1.
+    home_rate, away_rate = float(rates[0] or 1.0), float(rates[1] or 1.0)
     sides = appearances(matches).select(
         "team", "opponent", "goals_for", "goals_against",
         F.when(F.col("is_home"), F.lit(home_rate)).otherwise(F.lit(away_rate)).alias("base_for"),
