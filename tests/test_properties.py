@@ -5,6 +5,7 @@ import inspect
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from bandwise.operators.ids import sequential_ids
 from bandwise.operators.latest import latest_per_key
@@ -128,3 +129,41 @@ def test_exact_lower_median_matches_sorting(spark, rows, width):
         values = sorted(v for k, v in rows if k == g)
         want[g] = (len(values), values[math.ceil(len(values) / 2) - 1])
     assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["x", "y", "z"]), st.integers(0, 30), st.integers(-3, 3)),
+                     max_size=40),
+       depth=st.integers(1, 4))
+def test_position_lookbacks_match_brute_force(spark, rows, depth):
+    from bandwise.operators.sequences import ordered_positions, preceding_rows, previous_row
+    df = spark.createDataFrame([(k, t, v, i) for i, (k, t, v) in enumerate(rows)],
+                               "k string, t int, v int, rid int")
+    positioned = ordered_positions(df, ["k"], ["t", "rid"])
+    ordered = {}
+    for i, (k, t, v) in enumerate(rows):
+        ordered.setdefault(k, []).append((t, i, v))
+    for k in ordered:
+        ordered[k].sort()
+    want_prev, want_sums = {}, {}
+    for k, seq in ordered.items():
+        for j, (_, rid, _) in enumerate(seq):
+            want_prev[rid] = seq[j - 1][2] if j else None
+            earlier = [seq[j - d][2] for d in range(1, depth + 1) if j - d >= 0]
+            want_sums[rid] = (sum(earlier), len(earlier)) if earlier else None
+    got_prev = {r["rid"]: r["prev_v"] for r in previous_row(positioned, ["k"], "pos", ["v"]).collect()}
+    assert got_prev == want_prev
+    agg = preceding_rows(positioned, ["k"], "pos", ["v"], depth, carry=["rid"]).groupBy("rid").agg(
+        F.sum("prev_v").alias("s"), F.count(F.lit(1)).alias("n"))
+    got_sums = {r["rid"]: (r["s"], r["n"]) for r in agg.collect()}
+    assert got_sums == {rid: v for rid, v in want_sums.items() if v is not None}
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["x", "y"]), small_int, st.sampled_from(["p", None])),
+                     max_size=30))
+def test_latest_with_versions_counts_distinct_records(spark, rows):
+    from bandwise.operators.latest import latest_with_versions
+    df = spark.createDataFrame(rows, "k string, t int, other string")
+    got = {r["k"]: r["versions"] for r in latest_with_versions(df, ["k"], ["t"]).collect()}
+    assert got == {k: len({r for r in rows if r[0] == k}) for k in {r[0] for r in rows}}
