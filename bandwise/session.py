@@ -46,6 +46,17 @@ def build_session(master: str | None = None, app_name: str = "bandwise",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, bytes_per_partition: int = 256 * 1024 ** 2,
+                           minimum: int = 8) -> int:
+    """Shuffle partition count that keeps each partition near ``bytes_per_partition``.
+
+    For 100 TB of input at 256 MB per partition this gives about 400,000; set
+    it as ``spark.sql.shuffle.partitions`` and let adaptive execution merge
+    the partitions that a selective plan leaves small.
+    """
+    return max(minimum, -(-int(input_bytes) // int(bytes_per_partition)))
+
+
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts if p])
 

@@ -166,3 +166,10 @@ def test_load_sources_rejects_a_malformed_row(spark, tmp_path):
     frames = csvsrc.load_sources(spark, paths, timestampFormat=csvsrc.ISO_TIMESTAMP)
     assert {r["source"]: r["row_count"] for r in csvsrc.source_summary(frames).collect()} == {
         "minute_segments": 1, "tournament_competitions": 1, "match_results": 1}
+
+
+def test_shuffle_partition_sizing():
+    from bandwise.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409_600
+    assert shuffle_partitions_for(256 * 1024 ** 2 + 1, minimum=1) == 2
