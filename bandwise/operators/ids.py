@@ -25,7 +25,28 @@ def _asc_nulls_first(columns: Sequence[str | Column]) -> list[Column]:
 
 def group_row_number(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
                      output: str = "row_number") -> DataFrame:
-    """Number rows 1, 2, ... within each group, in ``order_by`` order."""
+    """Number rows 1, 2, ... within each group, in ``order_by`` order (nulls first).
+
+    A ``row_number`` window would put each group whole into one task.  Here
+    rows get table-wide positions in (group, order) order, which are
+    consecutive inside a group, and the number is the row's position minus
+    its group's first position.  The join back to the per-group first
+    positions has one row per group on its small side, so adaptive
+    execution can split a group that holds a large share of the rows.
+    """
+    position = "_group_pos"
+    positioned = sequential_ids(df, [*partition_by, *order_by], position)
+    first = positioned.groupBy(*[F.col(k).alias(f"_g_{k}") for k in partition_by]).agg(
+        F.min(position).alias("_group_first"))
+    condition = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in partition_by]
+    joined = positioned.join(first, condition, "inner")
+    return joined.select(*df.columns,
+                         (F.col(position) - F.col("_group_first") + 1).cast("int").alias(output))
+
+
+def window_row_number(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
+                      output: str = "row_number") -> DataFrame:
+    """:func:`group_row_number` as a window, for groups known to be small."""
     window = Window.partitionBy(*partition_by).orderBy(*_asc_nulls_first(order_by))
     return df.withColumn(output, F.row_number().over(window).cast("int"))
 

@@ -167,3 +167,15 @@ def test_latest_with_versions_counts_distinct_records(spark, rows):
     df = spark.createDataFrame(rows, "k string, t int, other string")
     got = {r["k"]: r["versions"] for r in latest_with_versions(df, ["k"], ["t"]).collect()}
     assert got == {k: len({r for r in rows if r[0] == k}) for k in {r[0] for r in rows}}
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None]), small_int),
+                     max_size=40))
+def test_group_row_number_matches_the_window(spark, rows):
+    from bandwise.operators.ids import group_row_number, window_row_number
+    df = spark.createDataFrame([(g, h, v, i) for i, (g, h, v) in enumerate(rows)],
+                               "g string, h int, v int, rid int")
+    by_position = sorted(tuple(r) for r in group_row_number(df, ["g", "h"], ["v", "rid"], "n").collect())
+    by_window = sorted(tuple(r) for r in window_row_number(df, ["g", "h"], ["v", "rid"], "n").collect())
+    assert by_position == by_window
