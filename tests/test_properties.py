@@ -176,6 +176,6 @@ def test_group_row_number_matches_the_window(spark, rows):
     from bandwise.operators.ids import group_row_number, window_row_number
     df = spark.createDataFrame([(g, h, v, i) for i, (g, h, v) in enumerate(rows)],
                                "g string, h int, v int, rid int")
-    by_position = sorted(tuple(r) for r in group_row_number(df, ["g", "h"], ["v", "rid"], "n").collect())
-    by_window = sorted(tuple(r) for r in window_row_number(df, ["g", "h"], ["v", "rid"], "n").collect())
-    assert by_position == by_window
+    by_position = {r["rid"]: r["n"] for r in group_row_number(df, ["g", "h"], ["v", "rid"], "n").collect()}
+    by_window = {r["rid"]: r["n"] for r in window_row_number(df, ["g", "h"], ["v", "rid"], "n").collect()}
+    assert by_position == by_window and len(by_position) == len(rows)
