@@ -1,6 +1,7 @@
 """Run one report over a data folder and save it as a table.
 
     python -m bandwise <report> <data_dir> [--table NAME] [--format parquet]
+    python -m bandwise <report> <data_dir> --explain
     python -m bandwise --list
 
 ``<report>`` is the name of any ``*_job`` function in ``bandwise.plans``
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the report's formatted physical plan instead of saving it")
     args = parser.parse_args(argv)
     reports = available_reports()
     if args.list or not args.report:
@@ -46,7 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.report not in reports or not args.data_dir:
         parser.error(f"unknown report {args.report!r} or missing data folder; see --list")
     spark = build_session(master=args.master, app_name=f"bandwise-{args.report}")
-    table_overwrite(reports[args.report](spark, args.data_dir), args.table or args.report, args.format)
+    report = reports[args.report](spark, args.data_dir)
+    if args.explain:
+        report.explain(mode="formatted")
+        return
+    table_overwrite(report, args.table or args.report, args.format)
 
 
 if __name__ == "__main__":

@@ -32,6 +32,7 @@ def test_command_line_saves_a_report(spark, data_dir):
     assert "goal_segment_report" in available_reports()
     main(["goal_segment_report", data_dir, "--table", "cli_goal_segment_report"])
     saved = spark.table("cli_goal_segment_report")
+    main(["goals_by_segment", data_dir, "--explain"])
     assert_matches_sql(saved, data_dir, segments.GOAL_SEGMENT_REPORT_SQL)
 
 
