@@ -179,3 +179,30 @@ def test_group_row_number_matches_the_window(spark, rows):
     by_position = {r["rid"]: r["n"] for r in group_row_number(df, ["g", "h"], ["v", "rid"], "n").collect()}
     by_window = {r["rid"]: r["n"] for r in window_row_number(df, ["g", "h"], ["v", "rid"], "n").collect()}
     assert by_position == by_window and len(by_position) == len(rows)
+
+
+def _bound(piece, default):
+    if piece is None:
+        return default
+    text = piece.strip(" ")
+    body = text[1:] if text[:1] in "+-" else text
+    if not body or not all(ch in "0123456789" for ch in body):
+        return default
+    value = int(text)
+    return value if -2**31 <= value < 2**31 else default
+
+
+@SETTINGS
+@given(labels=st.lists(st.one_of(st.none(), st.text(alphabet="0123456789-+ .a", max_size=14)),
+                       min_size=1, max_size=20))
+def test_label_bounds_follow_the_rule(spark, labels):
+    from bandwise.plans.football import segment_dimension
+    df = spark.createDataFrame([(label,) for label in labels], "segment string")
+    got = [(r["lower_bound"], r["upper_bound"]) for r in segment_dimension(df).collect()]
+    want = []
+    for label in labels:
+        parts = None if label is None else label.split("-")
+        lower = _bound(parts[0] if parts else None, 90)
+        upper = _bound(parts[1] if parts and len(parts) > 1 else None, 180)
+        want.append((lower, upper))
+    assert got == want
