@@ -20,7 +20,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -33,16 +32,15 @@ SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class WordTokenizer:
-    """Token ids of whole texts by a byte-level BPE file, which sees each distinct word once.
+    """Token ids of whole texts by a byte-level BPE file, which sees each distinct word about once.
 
-    Byte-level BPE never merges across the borders of its split pattern, and a
-    space always begins a new part unless white space surrounds it. So texts are
-    cut at spaces and the ids of each part are remembered.
+    Byte-level BPE never merges across the borders of its split pattern. One
+    border lies before every space or line break that follows a visible
+    character. So texts are cut there and the ids of each part are remembered.
+    Texts with several white-space characters in a row are encoded as a whole.
     """
 
-    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    REMEMBERED = 400_000
-    BORDER = "\n\n"
+    REMEMBERED = 600_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -50,46 +48,45 @@ class WordTokenizer:
         if type(self.tokenizer.pre_tokenizer).__name__ != "ByteLevel" or self.tokenizer.normalizer:
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.border = self._whole(self.BORDER)
-        self.words: dict[str, bytes] = {}
+        self.line = self._whole("\n")
+        if len(self.line) != WIDTH:
+            raise ValueError("the vocabulary needs a token for the line break")
         self.parts: dict[str, bytes] = {}
-        self.joined: set[str] = set()
+        self.uncut: set[str] = set()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, new: set[str]) -> None:
-        """Remember the ids of each word with a space before it."""
-        split = {word: self.PARTS.findall(" " + word) for word in new}
-        fresh = list({part for parts in split.values() for part in parts} - self.parts.keys())
-        plain = [part for part in fresh if not part.isspace()]
-        for i in range(0, len(plain), 200):  # many at once, as each call has its price
-            some = plain[i : i + 200]
-            ids = self._whole(self.BORDER.join(some))
-            found = ids.split(self.border) if len(self.border) == WIDTH else []
-            if len(found) != len(some) or any(len(x) % WIDTH for x in found):
-                found = [self._whole(part) for part in some]
-            self.parts.update(zip(some, found, strict=True))
-        self.parts.update((part, self._whole(part)) for part in fresh if part.isspace())
-        for word, parts in split.items():
-            self.words[word] = b"".join([self.parts[part] for part in parts])
-            if not word or word[-1].isspace():
-                self.joined.add(word)
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of each part: a word with the space or line break before it."""
+        self.uncut.update(part for part in new if not part or part[-1].isspace())
+        self.parts.update(dict.fromkeys(self.uncut, b""))
+        if not (new := [part for part in new if part not in self.uncut]):
+            return
+        words = [part[1:] if part[0] == "\n" else " " + part for part in new]
+        text = "\n".join(words)  # one call for all; line breaks stay tokens of their own
+        ids = np.frombuffer(self._whole(text), "<u4")
+        ends = np.append(np.flatnonzero(ids == np.frombuffer(self.line, "<u4")), len(ids)).tolist()
+        data, start = ids.tobytes(), 0
+        for part, end in zip(new, ends, strict=True):
+            found = data[start * WIDTH : end * WIDTH]
+            self.parts[part] = self.line + found if part[0] == "\n" else found
+            start = end + 1
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        for known in (self.words, self.parts):
-            if len(known) > self.REMEMBERED:
-                known.clear()
-        cut = [text.split(" ") for text in texts]
-        if new := set().union(*[words[1:] for words in cut]) - self.words.keys():
-            self._learn(new)
+        if len(self.parts) > self.REMEMBERED:
+            self.parts.clear()
+        cut = [text.replace("\n", " \n").split(" ") for text in texts]
+        if new := set().union(*cut).difference(self.parts):
+            self._learn(list(new))
         out = []
-        for text, words in zip(texts, cut, strict=True):
-            if not self.joined.isdisjoint(words) or words[0][-1:].isspace() or any(s in text for s in self.special):
+        for text, parts in zip(texts, cut, strict=True):
+            if not self.uncut.isdisjoint(parts) or any(s in text for s in self.special):
                 out.append(self._whole(text))
             else:
-                out.append(self._whole(words[0]) + b"".join([self.words[word] for word in words[1:]]))
+                first = self._whole(parts[0])
+                out.append(first + b"".join([self.parts[part] for part in parts[1:]]))
         return out
 
 
