@@ -61,6 +61,20 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(base, dtype=np.uint64), np.cumprod(inverse, dtype=np.uint64)
 
 
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Running sums from which :func:`span_hashes` takes the hash of any span of ``data``."""
+    power, _ = _powers(max(CHUNK_BYTES, 1 << len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans: equal for equal bytes, wherever they stand."""
+    _, inverse = _powers(max(CHUNK_BYTES, 1 << (len(sums) - 1).bit_length()))
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit value over all its bits."""
     out = values ^ (values >> np.uint64(32))
@@ -110,14 +124,9 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> Words:
         a = starts[i]
         j = max(i + 1, int(np.searchsorted(stops, a + CHUNK_BYTES, "right")))
         b = stops[j - 1]
-        size = CHUNK_BYTES if b - a <= CHUNK_BYTES else 1 << int(b - a).bit_length()
-        power, inverse = _powers(size)
-        sums = np.zeros(b - a + 1, np.uint64)
-        np.cumsum((data[a:b].astype(np.uint64) + np.uint64(1)) * power[: b - a], out=sums[1:])
-        s, e = starts[i:j] - a, stops[i:j] - a
-        hashes[i:j] = (sums[e] - sums[s]) * inverse[s]
+        hashes[i:j] = span_hashes(prefix_hashes(data[a:b]), starts[i:j] - a, stops[i:j] - a)
         i = j
-    return Words(mix(hashes), starts, stops, np.searchsorted(starts, offsets), data)
+    return Words(hashes, starts, stops, np.searchsorted(starts, offsets), data)
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
