@@ -22,11 +22,11 @@ from bandwise.session import fresh_shared_path
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in missing languages."""
-    found = identify_language(docs, learn_languages(docs))
+    found = saved(identify_language(docs, learn_languages(docs)))
     known = docs.where("lang is not null").select("doc_id").distinct()
-    changes = saved(found.where(F.col("lang_pred") == UNKNOWN).unionByName(
+    changes = found.where(F.col("lang_pred") == UNKNOWN).unionByName(
         found.where(F.col("lang_pred") != UNKNOWN).join(known, "doc_id", "left_anti")).select(
-            "doc_id", "lang_pred").distinct())
+            "doc_id", "lang_pred").distinct()
     return docs.join(broadcast_if_small(changes), "doc_id", "left") \
         .where(F.coalesce("lang_pred", F.lit("")) != UNKNOWN) \
         .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
