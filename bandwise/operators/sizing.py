@@ -1,8 +1,8 @@
 """Size checks that guard every broadcast.
 
 A side is broadcast only after counting it against a row bound; the count
-reads at most ``max_rows + 1`` rows, so the check stays cheap even when the
-side turns out to be large.  Beyond the bound the caller takes a shuffle
+reads at most ``max_rows + 1`` rows of its input's result. Where that input
+is itself an aggregate, the check costs as much as the aggregate.  Beyond the bound the caller takes a shuffle
 based plan instead.
 """
 

@@ -16,25 +16,24 @@ from bandwise.plans.football import MATCH_KEY, distinct_goals, matches_from_tabl
 from bandwise.plans.scorers import SCORER
 from bandwise.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a 5% error
-# is five standard deviations away.
-DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / 10000, well inside 1%.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
 
-def approx_distinct_scorers(goals: DataFrame, matches: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct (team, scorer) pairs per competition and decade.
+def approx_distinct_scorers(goals: DataFrame, matches: DataFrame) -> DataFrame:
+    """Distinct (team, scorer) pairs per competition and decade.
 
     Scorers are first reduced to distinct (match, team, scorer) rows, then
-    joined to the matches; the sketch runs on the joined rows.
+    joined to the matches; the distinct pairs left are counted. A sketch would
+    save memory, but in a group of a dozen scorers a single hash collision is
+    already a large error.
     """
     scorers = (distinct_goals(goals).where(F.col("scorer").isNotNull())
                .select(*MATCH_KEY, *SCORER).distinct())
-    joined = scorers.join(matches, MATCH_KEY, "inner")
+    joined = scorers.join(matches, MATCH_KEY, "inner").select("competition", "decade", *SCORER).distinct()
     return joined.groupBy("competition", "decade").agg(
-        F.approx_count_distinct(F.struct(*SCORER), rsd).cast("double").alias("distinct_scorers"))
+        F.count(F.lit(1)).cast("double").alias("distinct_scorers"))
 
 
 def approx_distinct_scorers_job(spark: SparkSession, data_dir: str) -> DataFrame:

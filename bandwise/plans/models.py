@@ -87,6 +87,9 @@ def outcome_features(current: DataFrame) -> DataFrame:
         F.log1p("h_played").alias("home_log_played"), F.log1p("a_played").alias("away_log_played"))
 
 
+MAX_ITERATIONS = 1000
+
+
 def match_outcome_model(results: DataFrame, predict_from: str = PREDICT_FROM) -> DataFrame:
     """Home win, draw and away win probabilities for matches from ``predict_from`` on.
 
@@ -97,7 +100,9 @@ def match_outcome_model(results: DataFrame, predict_from: str = PREDICT_FROM) ->
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         outcome_features(current_results(results))).checkpoint(eager=True)
     train = data.where(_date_before(predict_from))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=200).fit(train)
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=MAX_ITERATIONS).fit(train)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the outcome model did not converge in {MAX_ITERATIONS} iterations")
     scored_rows = model.transform(data.where(~_date_before(predict_from)))
     probs = vector_to_array("probability")
     best = F.array_position(F.array(*[probs[i] for i in range(3)]),
@@ -116,18 +121,19 @@ def match_outcome_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 FIT_FROM, FIT_UNTIL = "1990-01-01", "2016-01-01"
 # Pseudo-goals at league rate added to every team's totals.
 RATE_PRIOR_GOALS = 5.0
-RATE_PASSES = 4
+# Fitting ends when no factor changes by more than this, and fails after so many passes.
+RATE_TOLERANCE, RATE_PASSES = 1e-4, 500
 
 
 def fit_goal_rates(matches: DataFrame, passes: int = RATE_PASSES,
-                   prior: float = RATE_PRIOR_GOALS) -> tuple[DataFrame, float, float]:
+                   prior: float = RATE_PRIOR_GOALS, tolerance: float = RATE_TOLERANCE) -> tuple[DataFrame, float, float]:
     """Attack and defence factors per team and league home and away rates.
 
     Expected goals of a side = league rate (home or away) x its attack x the
     opponent's defence.  Each pass re-fits every attack factor with the
     defences fixed, then every defence with the attacks fixed (the
     closed-form Poisson maximum-likelihood step), shrunk toward 1 by
-    ``prior`` pseudo-goals.
+    ``prior`` pseudo-goals, until no factor changes by more than ``tolerance``.
     """
     spark = matches.sparkSession
     rates = matches.agg(F.avg("home_score"), F.avg("away_score")).first()
@@ -145,12 +151,20 @@ def fit_goal_rates(matches: DataFrame, passes: int = RATE_PASSES,
         attack = sides.join(opp, "opponent").groupBy("team").agg(
             ((F.sum("goals_for") + prior) / (F.sum(F.col("base_for") * F.col("opp_defence")) + prior))
             .alias("attack"))
-        factors = factors.drop("attack").join(attack, "team").checkpoint(eager=True)
+        before = factors.toDF("team", "old_attack", "old_defence")
+        factors = factors.drop("attack").join(attack, "team").select("team", "attack", "defence").checkpoint(eager=True)
         opp = factors.select(F.col("team").alias("opponent"), F.col("attack").alias("opp_attack"))
         defence = sides.join(opp, "opponent").groupBy("team").agg(
             ((F.sum("goals_against") + prior)
              / (F.sum(F.col("base_against") * F.col("opp_attack")) + prior)).alias("defence"))
-        factors = factors.drop("defence").join(defence, "team").checkpoint(eager=True)
+        factors = factors.drop("defence").join(defence, "team").select("team", "attack", "defence") \
+            .checkpoint(eager=True)
+        change = factors.join(before, "team").select(F.max(F.greatest(
+            F.abs(F.col("attack") - F.col("old_attack")), F.abs(F.col("defence") - F.col("old_defence"))))).first()[0]
+        if change is None or change <= tolerance:
+            break
+    else:
+        raise RuntimeError(f"goal rates still change after {passes} passes")
     return factors.select("team", "attack", "defence"), home_rate, away_rate
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bandwise.functions.columns import decade_of, filter_min, recode, truncated_ratio_expr
 from bandwise.operators.range_join import range_join
-from bandwise.operators.sizing import has_at_most
+from bandwise.operators.sums import grouped_sums
 from bandwise.plans.football import (GOAL_RECORDS_SQL, MATCH_KEY, MATCHES_SQL, SEGMENT_BOUNDS_SQL,
                                      distinct_goals, matches_from_tables, segment_dimension)
 from bandwise.sources.tables import Tables
@@ -137,10 +137,9 @@ def segment_goal_sums(goals: DataFrame, matches: DataFrame, segments: DataFrame)
         distinct_goals(goals), matches,
         {"g": F.sum("goals"), "xg": F.sum("expected_goals")},
         {"g": F.sum("g"), "xg": F.sum("xg")})
-    return (_by_segment(totals, segments)
-            .groupBy("competition", "segment", "decade")
-            .agg(F.sum("g").alias("total_goals"),
-                 F.sum("xg").cast("decimal(14,2)").alias("expected_goals_sum")))
+    sums = grouped_sums(_by_segment(totals, segments), ["competition", "segment", "decade"],
+                        {"g": "total_goals", "xg": "expected_goals_sum"})
+    return sums.withColumn("expected_goals_sum", F.col("expected_goals_sum").cast("decimal(14,2)"))
 
 
 def segment_goal_sums_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +172,9 @@ def goal_segment_report(sums: DataFrame, counts: DataFrame, min_decade: int = MI
     aggregation, so two spellings stay two rows.
     """
     recodes = COMPETITION_RECODES if recodes is None else recodes
+    matches = counts.select(F.col("competition").alias("_competition"), F.col("decade").alias("_decade"), "match_count")
     joined = filter_min(sums, "decade", min_decade).join(
-        counts, ["competition", "decade"], "left")
+        matches, F.col("competition").eqNullSafe(F.col("_competition")) & (F.col("decade") == F.col("_decade")), "left")
     return joined.select(
         recode("competition", recodes).alias("Competition"),
         F.col("segment").alias("Segment"),
@@ -185,9 +185,10 @@ def goal_segment_report(sums: DataFrame, counts: DataFrame, min_decade: int = MI
 
 def goal_segment_report_from_tables(goals: DataFrame, results: DataFrame, competitions: DataFrame,
                                     segments: DataFrame, min_decade: int = MIN_DECADE) -> DataFrame:
-    # Filtering the matches once, before they feed both the sums and the
-    # counts, makes the two branches share one plan (and one shuffle).
-    matches = filter_min(matches_from_tables(results, competitions), "decade", min_decade)
+    # The join with goals needs filled match keys. Asking for them here as well
+    # gives the sums and the counts the same plan, which Spark then runs once.
+    filled = results.where(" and ".join(f"{column} is not null" for column in MATCH_KEY))
+    matches = filter_min(matches_from_tables(filled, competitions), "decade", min_decade)
     return goal_segment_report(segment_goal_sums(goals, matches, segments), match_counts(matches),
                                min_decade)
 
@@ -204,7 +205,8 @@ sums AS (SELECT competition, segment, decade, sum(goals) AS total_goals
 SELECT CASE WHEN competition = 'African' THEN 'Africa' ELSE competition END AS "Competition",
        segment AS "Segment", decade AS "Decade", CAST(total_goals AS BIGINT) AS "Total Goals",
        CAST(trunc(total_goals / nullif(match_count, 0)) AS INTEGER) AS "Expected number of Goals"
-FROM sums LEFT JOIN counts USING (competition, decade)"""
+FROM sums LEFT JOIN (SELECT competition AS c, decade AS d, match_count FROM counts)
+  ON competition IS NOT DISTINCT FROM c AND decade = d"""
 
 
 # ------------------------------------------------------ shares and layouts
@@ -272,16 +274,13 @@ def segment_report_pivot(report: DataFrame, labels: list[str | None]) -> DataFra
             .agg(F.sum("Total Goals")))
 
 
-def segment_labels(segments: DataFrame, max_labels: int = 1000) -> list[str | None]:
+def segment_labels(segments: DataFrame) -> list[str | None]:
     """Distinct labels of the segment lookup, in code point order, nulls first.
 
-    The pivot needs its columns up front; the lookup is a hand-kept table,
-    and its size is checked before the labels are brought to the driver.
+    The pivot needs its columns up front, so the driver holds one label for
+    each column of the result.
     """
-    labels = segments.select("segment").distinct()
-    if not has_at_most(labels, max_labels):
-        raise ValueError(f"more than {max_labels} segment labels; refusing to pivot")
-    values = [r["segment"] for r in labels.collect()]
+    values = [r["segment"] for r in segments.select("segment").distinct().collect()]
     return sorted(values, key=lambda v: (v is not None, v or ""))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bandwise.functions.columns import (decade_bucket, derive_columns, drop_columns, extract_token,
                                         fill_nulls, filter_min, recode_values, select_columns,
                                         split_bounds, truncated_ratio)
-from bandwise.operators.ids import group_row_number
+from bandwise.operators.ids import window_row_number
 from bandwise.plans.football import (LEFTOVER_COPIES, MATCHES_SQL, competition_lookup,
                                      matches_from_tables)
 from bandwise.plans.segments import COMPETITION_RECODES, MIN_DECADE
@@ -150,7 +150,7 @@ JOIN (SELECT DISTINCT tournament, competition FROM tournament_competitions) l
 
 def group_row_number_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match results numbered 1, 2, ... within each (date, home side)."""
-    return group_row_number(Tables(spark, data_dir).results, ["date", "home_team"],
+    return window_row_number(Tables(spark, data_dir).results, ["date", "home_team"],
                             MATCH_NUMBER_ORDER + LEFTOVER_COPIES, "Match ID")
 
 
@@ -176,7 +176,7 @@ def match_enrichment(results: DataFrame) -> DataFrame:
     """
     cleaned = drop_columns(results, LEFTOVER_COPIES)
     tokened = extract_token(cleaned, "tournament", "Football Association", ASSOCIATION_PATTERN)
-    return group_row_number(tokened, ["date", "home_team"], MATCH_NUMBER_ORDER, "Match ID")
+    return window_row_number(tokened, ["date", "home_team"], MATCH_NUMBER_ORDER, "Match ID")
 
 
 def match_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,14 +62,11 @@ def _join(base: str, *parts: str) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Folder on shared storage for tables, exports and stream checkpoints."""
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.conf.get("spark.sql.warehouse.dir")
+    """Folder on shared storage for tables, exports and stream checkpoints.
+
+    It comes from the settings alone, so every session finds what another wrote.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
