@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwise.llm.tables import column_names, read_table, spread
+from bandwise.operators.sizing import broadcast_if_small
 from bandwise.session import fresh_shared_path
 
 END = b"\r\n\r\n"
@@ -44,7 +45,7 @@ def page_records(pages: DataFrame, least_revisit: int = LEAST_REVISIT) -> DataFr
     rows = rows.withColumns({"size": F.octet_length("body"), "digest": F.sha1("body")})
     copies = rows.where(F.col("size") >= least_revisit).groupBy("digest") \
         .agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(spread(copies), "digest", "left").withColumn("again", F.coalesce(F.col("first") != F.col("id"),
+    rows = rows.join(broadcast_if_small(spread(copies)), "digest", "left").withColumn("again", F.coalesce(F.col("first") != F.col("id"),
                                                                                       F.lit(False)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("size").cast("string"), F.lit(END.decode()))
