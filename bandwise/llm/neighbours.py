@@ -26,9 +26,11 @@ from bandwise.llm.tables import column_names, read_table, saved
 #: Rows that the centres are fitted to, and the most lists; every row is indexed.
 SAMPLE, MOST_LISTS = 8192, 256
 #: Vectors per list aimed at, and the most vectors or queries of a list in one task.
-LIST_ROWS, BLOCK = 2048, 4096
+LIST_ROWS, BLOCK = 8192, 8192
 #: Dimensions added between tests, and how cautious a test is (larger: fewer wrong drops).
 STEP, CAUTION = 16, 2.1
+#: Queries scanned at once.
+TOGETHER = 32
 
 
 class Space(NamedTuple):
@@ -96,26 +98,25 @@ def _assign(space, count: int, query: bool):
     return run
 
 
-def scan_list(query: np.ndarray, columns: list[np.ndarray], wanted: int) -> np.ndarray:
-    """Candidates that may be among the ``wanted`` nearest; ``columns`` are their blocks of dimensions."""
-    size = len(columns[0])
-    alive, far, seen = np.arange(size), np.zeros(size), 0
-    limit = np.inf
-    for block in columns:
-        width = block.shape[1]
-        far += ((block[alive] - query[seen : seen + width]) ** 2).sum(axis=1)
-        seen += width
-        if len(alive) <= wanted:
+def scan_list(queries: np.ndarray, placed: np.ndarray, wanted: int) -> list[np.ndarray]:
+    """For each query, the candidates that may be among its ``wanted`` nearest."""
+    total = placed.shape[1]
+    rows, far = np.arange(len(placed)), np.zeros((len(queries), len(placed)))
+    alive, limit = np.ones(far.shape, bool), None
+    for seen in range(0, total, STEP):
+        asked, block = queries[:, seen : seen + STEP], placed[rows, seen : seen + STEP]
+        far += (asked**2).sum(axis=1)[:, None] + (block**2).sum(axis=1) - 2 * asked @ block.T
+        if len(placed) <= wanted:
             continue
-        if np.isinf(limit):  # the nearest so far, measured in full, set the limit
-            first = alive[np.argpartition(far, wanted - 1)[:wanted]]
-            limit = sum(((b[first] - q) ** 2).sum(axis=1)
-                        for b, q in zip(columns, np.split(query, np.cumsum([b.shape[1] for b in columns])[:-1]),
-                                        strict=True)).max()
-        slack = (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < len(query) else 1
-        keep = far * len(query) / seen <= limit * slack + 1e-9
-        alive, far = alive[keep], far[keep]
-    return alive
+        if limit is None:  # the nearest so far, measured in full, set the limit
+            first = np.argpartition(far, wanted - 1, axis=1)[:, :wanted]
+            limit = ((placed[first] - queries[:, None]) ** 2).sum(axis=2).max(axis=1)
+        done = min(seen + STEP, total)
+        slack = (1 + CAUTION / np.sqrt(done)) ** 2 if done < total else 1
+        alive &= far * (total / done) <= (limit * slack + 1e-9)[:, None]
+        used = alive.any(axis=0)
+        rows, far, alive = rows[used], far[:, used], alive[:, used]
+    return [rows[own] for own in alive]
 
 
 def _search(space, wanted: int):
@@ -123,11 +124,11 @@ def _search(space, wanted: int):
         found: list[tuple[int, int, float]] = []
         if candidates.num_rows and queries.num_rows:
             ids, vectors = candidates["id"].to_numpy(), _vectors(candidates["vector"])
-            placed = space.value.place(vectors)
-            columns = [np.ascontiguousarray(placed[:, i : i + STEP]) for i in range(0, placed.shape[1], STEP)]
-            asked = _vectors(queries["vector"])
-            for query_id, query, at in zip(queries["id"].to_pylist(), asked, space.value.place(asked, True), strict=True):
-                rows = scan_list(at, columns, wanted + 1)  # the query itself may be one
+            placed, asked = space.value.place(vectors), _vectors(queries["vector"])
+            at = space.value.place(asked, True)
+            near = [rows for i in range(0, len(at), TOGETHER)
+                    for rows in scan_list(at[i : i + TOGETHER], placed, wanted + 1)]  # the query itself may be one
+            for query_id, query, rows in zip(queries["id"].to_pylist(), asked, near, strict=True):
                 rows = rows[ids[rows] != query_id]
                 score = (vectors[rows] * query).sum(axis=1)
                 best = np.lexsort((ids[rows], -score))[:wanted]
