@@ -40,7 +40,7 @@ class WordTokenizer:
     Texts with several white-space characters in a row are encoded as a whole.
     """
 
-    REMEMBERED = 600_000
+    REMEMBERED = 1_200_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -55,7 +55,8 @@ class WordTokenizer:
         self.uncut: set[str] = set()
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # ids alone, no offsets
+        return np.array(encoded.ids, "<u4").tobytes()
 
     def _learn(self, new: list[str]) -> None:
         """Remember the ids of each part: a word with the space or line break before it."""
