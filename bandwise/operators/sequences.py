@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwise.operators.ids import sequential_ids
@@ -25,24 +25,23 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     return sequential_ids(df, [*keys, *order_by], output)
 
 
-def preceding_rows(df: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[str],
-                   depth: int, carry: Sequence[str] = ()) -> DataFrame:
-    """Each row paired with the rows 1..``depth`` places before it in its key.
+def over_preceding(df: DataFrame, keys: Sequence[str], pos: str, depth: int,
+                   aggregates: dict[str, Column], block: int = 65_536) -> DataFrame:
+    """``df`` with aggregates over the rows 1..``depth`` places before each row in its key.
 
-    Returns one row per (row, offset) that exists: the row's ``keys``,
-    ``pos`` and ``carry`` columns plus ``prev_<c>`` for each of ``columns``.
-    Rows with no predecessor at an offset simply have no row for it.
+    Positions are cut into blocks, and each block also gets copies of the
+    ``depth`` rows before it. A window then needs only the rows of one key in
+    one block, so the rows of a busy key spread over many tasks.
     """
-    keys, carry = list(keys), list(carry)
-    wanted = df.select(*keys, pos, *carry,
-                       F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("_offset")) \
-        .withColumn("_target", F.col(pos) - F.col("_offset"))
-    earlier = df.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(pos).alias("_target_pos"),
-                        *[F.col(c).alias(f"prev_{c}") for c in columns])
-    condition = [wanted[k] == earlier[f"_k_{k}"] for k in keys] + \
-        [wanted["_target"] == earlier["_target_pos"]]
-    joined = wanted.join(earlier, condition, "inner")
-    return joined.select(*keys, pos, *carry, "_offset", *[f"prev_{c}" for c in columns])
+    if depth > block:
+        raise ValueError("a block must hold at least depth rows")
+    place = F.pmod(F.col(pos) - 1, F.lit(block))
+    own = ((F.col(pos) - 1 - place) / block).cast("long")
+    copied = df.withColumn("_block", F.explode(
+        F.when(place >= block - depth, F.array(own, own + 1)).otherwise(F.array(own))))
+    before = Window.partitionBy("_block", *keys).orderBy(pos).rowsBetween(-depth, -1)
+    return copied.withColumns({name: value.over(before) for name, value in aggregates.items()}) \
+        .where(F.col("_block") == own).drop("_block")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[str]) -> DataFrame:

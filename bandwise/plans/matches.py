@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bandwise.functions.columns import decade_of, first_token
 from bandwise.operators.ids import sequential_ids
-from bandwise.operators.sequences import ordered_positions, preceding_rows, previous_row
+from bandwise.operators.sequences import ordered_positions, over_preceding, previous_row
 from bandwise.plans.football import (CURRENT_RESULTS_SQL, MATCH_KEY, SCORED_RESULTS_SQL, appearances,
                                      current_results, current_results_with_versions,
                                      matches_with_competition, points_expr, scored)
@@ -312,18 +312,17 @@ FROM sides"""
 def team_form_last_five(results: DataFrame, span: int = 5) -> DataFrame:
     """Points each side took from its previous ``span`` scored matches.
 
-    Each appearance is joined to the ``span`` appearances before it by
-    position, so a side with a very long history is spread over many tasks.
+    Sides with a very long history are spread over many tasks (see
+    :func:`bandwise.operators.sequences.over_preceding`).
     """
     apps = appearances(scored(current_results(results))).withColumns({
         "points": points_expr(), "side": F.when(F.col("is_home"), 0).otherwise(1)})
     positioned = ordered_positions(apps.select(*MATCH_KEY, "team", "side", "points"), ["team"], TEAM_ORDER)
-    earlier = preceding_rows(positioned, ["team"], "pos", ["points"], span)
-    form = earlier.groupBy("team", "pos").agg(F.sum("prev_points").alias("pts"),
-                                              F.count(F.lit(1)).alias("n"))
-    return positioned.join(form, ["team", "pos"], "left").select(
+    form = over_preceding(positioned, ["team"], "pos", span,
+                          {"pts": F.sum("points"), "n": F.count("points")})
+    return form.select(
         *MATCH_KEY, "team", F.coalesce(F.col("pts"), F.lit(0)).cast("int").alias("points_last5"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("matches_counted"))
+        F.col("n").cast("int").alias("matches_counted"))
 
 
 def team_form_last_five_job(spark: SparkSession, data_dir: str) -> DataFrame:

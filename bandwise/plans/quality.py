@@ -10,7 +10,6 @@ a skewed lookup key.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from bandwise.operators.sizing import broadcast_if_small
 from bandwise.plans.football import (GOAL_RECORDS_SQL, MATCH_KEY, SCORED_RESULTS_SQL, current_results,
                                      distinct_goals, scored)
 from bandwise.plans.segments import GOAL_COLUMNS
+from bandwise.session import ensure_checkpoint_dir
 from bandwise.sources.sinks import save_table, table_overwrite
 from bandwise.sources.schemas import MATCH_RESULTS
 from bandwise.sources.tables import Tables
@@ -74,17 +74,14 @@ def split_audit(audited: DataFrame, accepted_table: str, quarantine_table: str,
                 columns: list[str]) -> DataFrame:
     """Save accepted rows and the quarantine (with reasons) as two tables.
 
-    The audit is computed once (kept on executors, recomputed from its
-    lineage if an executor is lost) and written twice.  Returns both tables
-    read back as one audit result.
+    The audit is computed once, kept in the checkpoint folder and written
+    twice.  Returns both tables read back as one audit result.
     """
-    audited = audited.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table_overwrite(audited.where("accepted").select(*columns), accepted_table)
-        table_overwrite(audited.where(~F.col("accepted")).select(*columns, "reasons"), quarantine_table)
-    finally:
-        audited.unpersist()
     spark = audited.sparkSession
+    ensure_checkpoint_dir(spark)
+    audited = audited.checkpoint(eager=True)
+    table_overwrite(audited.where("accepted").select(*columns), accepted_table)
+    table_overwrite(audited.where(~F.col("accepted")).select(*columns, "reasons"), quarantine_table)
     good = spark.table(accepted_table).select(
         *columns, F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("accepted"))
     bad = spark.table(quarantine_table).select(*columns, "reasons", F.lit(False).alias("accepted"))

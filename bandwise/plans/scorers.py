@@ -189,7 +189,8 @@ FROM f JOIN r ON r.date = f.date AND r.home_team = f.home_team AND r.away_team =
 GROUP BY ALL"""
 
 
-def _side_goals(side: str) -> Column:
+def side_goals(side: str) -> Column:
+    """Goals of a record if it is credited to the side in this column, else 0."""
     return F.when(F.col("team") == F.col(side), _goals_or_zero()).otherwise(0)
 
 
@@ -211,7 +212,7 @@ def match_goal_timeline(goals: DataFrame) -> DataFrame:
     """
     records = timeline_records(goals)
     per_minute = records.groupBy(*MATCH_KEY, "minute").agg(
-        F.sum(_side_goals("home_team")).alias("h"), F.sum(_side_goals("away_team")).alias("a"))
+        F.sum(side_goals("home_team")).alias("h"), F.sum(side_goals("away_team")).alias("a"))
     upto = Window.partitionBy(*MATCH_KEY).orderBy("minute").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = per_minute.select(*MATCH_KEY, "minute",
@@ -247,7 +248,7 @@ def comeback_wins(goals: DataFrame, results: DataFrame) -> DataFrame:
     with missing goal records is never mistaken for a comeback.
     """
     per_minute = timeline_records(goals).groupBy(*MATCH_KEY, "minute").agg(
-        F.sum(_side_goals("home_team")).alias("h"), F.sum(_side_goals("away_team")).alias("a"))
+        F.sum(side_goals("home_team")).alias("h"), F.sum(side_goals("away_team")).alias("a"))
     upto = Window.partitionBy(*MATCH_KEY).orderBy("minute").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = per_minute.select(*MATCH_KEY, "minute", F.sum("h").over(upto).alias("rh"),
@@ -291,3 +292,65 @@ SELECT date, home_team, away_team,
        CASE WHEN home_score > away_score THEN home_team ELSE away_team END AS winner,
        CAST(max_deficit AS INTEGER) AS max_deficit
 FROM agg WHERE frh = home_score AND fra = away_score AND max_deficit >= 1"""
+
+
+def result_by_lead_and_minute(goals: DataFrame, results: DataFrame, last_minute: int = 90) -> DataFrame:
+    """How matches ended that stood at a given lead of the home side after a given minute.
+
+    Only matches whose recorded goals add up to the score take part. A match
+    adds rows only where its lead changes; running totals per lead, over a
+    table that is bounded by leads and minutes, fill the minutes between.
+    """
+    per_minute = distinct_goals(goals).where(F.col("minute").between(1, 120)).groupBy(*MATCH_KEY, "minute").agg(
+        F.sum(side_goals("home_team")).alias("h"), F.sum(side_goals("away_team")).alias("a"))
+    match = Window.partitionBy(*MATCH_KEY)
+    upto = match.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    total = {s: F.coalesce(F.sum(s).over(match), F.lit(0)) for s in ("h", "a")}
+    steps = scored(current_results(results)).select(*MATCH_KEY, "home_score", "away_score") \
+        .join(per_minute, MATCH_KEY, "left").select(
+            "home_score", "away_score", "minute", (F.col("h") - F.col("a")).alias("change"),
+            F.sum(F.col("h") - F.col("a")).over(upto).alias("lead"), total["h"].alias("home"), total["a"].alias("away"),
+            (F.row_number().over(match.orderBy("minute")) == 1).alias("first")) \
+        .where("home = home_score and away = away_score")
+
+    def stands(minute: Column, lead: Column, matches: int) -> Column:
+        return F.struct(minute.cast("int").alias("minute"), lead.cast("int").alias("lead"),
+                        F.lit(matches).alias("n"))
+
+    moved = (F.col("change") != 0) & (F.col("minute") <= last_minute)
+    none = F.array().cast("array<struct<minute:int,lead:int,n:int>>")
+    changes = steps.select("home_score", "away_score", F.explode(F.concat(
+        F.when(F.col("first"), F.array(stands(F.lit(0), F.lit(0), 1))).otherwise(none),
+        F.when(moved, F.array(stands(F.col("minute"), F.col("lead") - F.col("change"), -1),
+                              stands(F.col("minute"), F.col("lead"), 1))).otherwise(none))).alias("s"))
+    margin = F.col("home_score") - F.col("away_score")
+    endings = {"matches": F.lit(True), "home_wins": margin > 0, "draws": margin == 0, "away_wins": margin < 0}
+    per_lead = changes.groupBy("s.lead", "s.minute").agg(
+        *[F.sum(F.when(which, F.col("s.n")).otherwise(0)).alias(name) for name, which in endings.items()])
+    in_order = Window.partitionBy("lead").orderBy("minute")
+    running = per_lead.select(
+        "lead", F.sequence("minute", F.lead("minute", 1, last_minute + 1).over(in_order) - 1).alias("minutes"),
+        *[F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name in endings])
+    return running.where("matches > 0").select(F.explode("minutes").alias("minute"), "lead", *endings)
+
+
+def result_by_lead_and_minute_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return result_by_lead_and_minute(t.goals, t.results)
+
+
+RESULT_BY_LEAD_AND_MINUTE_SQL = "WITH" + SCORED_RESULTS_SQL + "," + GOAL_RECORDS_SQL + """,
+r AS (SELECT date, home_team, away_team, minute,
+             CASE WHEN team = home_team THEN coalesce(goals, 0) ELSE 0 END AS h,
+             CASE WHEN team = away_team THEN coalesce(goals, 0) ELSE 0 END AS a
+      FROM goal_records WHERE minute BETWEEN 1 AND 120),
+ok AS (SELECT s.date, s.home_team, s.away_team, s.home_score, s.away_score
+       FROM scored_results s LEFT JOIN r USING (date, home_team, away_team) GROUP BY ALL
+       HAVING coalesce(sum(r.h), 0) = s.home_score AND coalesce(sum(r.a), 0) = s.away_score),
+l AS (SELECT ok.*, m.minute, CAST(coalesce(sum(r.h - r.a), 0) AS INTEGER) AS lead
+      FROM ok CROSS JOIN (SELECT CAST(unnest(range(0, 91)) AS INTEGER) AS minute) m
+      LEFT JOIN r ON r.date = ok.date AND r.home_team = ok.home_team AND r.away_team = ok.away_team
+                 AND r.minute <= m.minute GROUP BY ALL)
+SELECT minute, lead, count(*) AS matches, count_if(home_score > away_score) AS home_wins,
+       count_if(home_score = away_score) AS draws, count_if(home_score < away_score) AS away_wins
+FROM l GROUP BY ALL"""

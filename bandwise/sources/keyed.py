@@ -1,46 +1,62 @@
 """Keyed tables on plain Parquet: create, and merge batches keeping the latest.
 
-The table is a folder partitioned by a column derived from the key (the
-match year for match results), so a merge rewrites only the partitions that
-the batch touches.  A merge reads those partitions (dynamic partition
-pruning keeps the scan to them), keeps the greatest record per key over old
-and new rows, writes the outcome to the checkpoint folder to cut the read
-of the target from the plan, and then overwrites exactly those partitions.
-
-Keeping the greatest record is idempotent: merging a batch a second time,
-for example after a failure between write and commit, changes nothing.
-Each partition is replaced as a unit, but a merge spanning several
-partitions is not one atomic commit; a table format with transactions
-(Delta Lake, Iceberg) gives that where installed.
+The rows are cut into partitions by a number derived from the key (the match
+year for match results). A merge reads the partitions that its batch touches
+and writes them anew, into a folder of its own. Its last step adds one small
+file to the table's log, which says where each of these partitions lies from
+now on. Readers follow the log: they see a merge as a whole or not at all, and
+one that fails before its last step leaves the table as it was.
+
+Keeping the greatest record is idempotent, so merging a batch a second time
+changes nothing. Replaced folders stay for readers that still use them. A
+table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from bandwise.operators.latest import latest_per_key
 from bandwise.session import ensure_checkpoint_dir
-from bandwise.sources.sinks import overwrite_partitions
+
+LOG_SCHEMA = "number long, part int, version string"
+
+
+def create_keyed_table(spark: SparkSession, path: str) -> None:
+    """Create an empty keyed table; one that is already there stays as it is."""
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(f"{path}/log")
+
+
+def _current_versions(spark: SparkSession, path: str) -> tuple[dict[int | None, str], int]:
+    """Where each partition lies, and the number of the last merge."""
+    rows = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").groupBy("part").agg(
+        F.max_by("version", "number").alias("version"), F.max("number").alias("number")).collect()
+    return {r["part"]: r["version"] for r in rows}, max((r["number"] for r in rows), default=0)
 
 
-def _stored_schema(schema: StructType, partition: str) -> StructType:
-    return StructType(list(schema.fields) + [StructField(partition, IntegerType())])
+def _read_parts(spark: SparkSession, path: str, schema: StructType, partition: str,
+                versions: dict[int | None, str]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[
+        f"{path}/data/{version}/{partition}={'__HIVE_DEFAULT_PARTITION__' if part is None else part}"
+        for part, version in versions.items()])
 
 
-def create_keyed_table(spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
-    """Create an empty keyed table folder (replacing any earlier one)."""
-    empty = spark.createDataFrame([], _stored_schema(schema, partition))
-    empty.write.mode("overwrite").partitionBy(partition).parquet(path)
+def _publish(spark: SparkSession, path: str, number: int, parts: Iterable[int | None], version: str) -> None:
+    """Make the partitions of a finished merge the current ones, by a single new file."""
+    spark.createDataFrame([(number, part, version) for part in parts], LOG_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
-    """The stored rows with the table's own columns (partition column dropped)."""
-    return spark.read.schema(_stored_schema(schema, partition)).parquet(path).select(
-        *[f.name for f in schema.fields])
+    """The rows as of the last finished merge."""
+    return _read_parts(spark, path, schema, partition, _current_versions(spark, path)[0])
 
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, schema: StructType,
@@ -50,17 +66,20 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, schema: Struc
 
     An unseen key is inserted; a stored row is replaced only by a record
     greater in ``order_by`` (ties broken by the remaining columns).
+    ``partition_value`` is a whole number computed from the key columns. Each
+    value is a folder, so choose one with few values, such as a year.
     """
-    columns = [f.name for f in schema.fields]
-    incoming = latest_per_key(batch.select(*columns), keys, order_by) \
-        .withColumn(partition, partition_value.cast("int"))
-    # Partition values are match years: the calendar bounds their number,
-    # so the touched set is broadcast without a count.
-    touched = F.broadcast(incoming.select(partition).distinct())
-    stored = spark.read.schema(_stored_schema(schema, partition)).parquet(path) \
-        .join(touched, partition, "left_semi")
-    merged = latest_per_key(stored.unionByName(incoming), keys, order_by)
     ensure_checkpoint_dir(spark)
+    part = partition_value.cast("int")
+    incoming = latest_per_key(batch.select(*schema.fieldNames()), keys, order_by).checkpoint(eager=True)
+    touched = [row[0] for row in incoming.select(part).distinct().collect()]
+    if not touched:
+        return
+    versions, last = _current_versions(spark, path)
+    stored = _read_parts(spark, path, schema, partition, {p: v for p, v in versions.items() if p in touched})
+    merged = latest_per_key(stored.unionByName(incoming), keys, order_by).withColumn(partition, part)
+    version = uuid.uuid4().hex
     # The rebalance hint lets adaptive execution cluster rows by partition
     # value (few files per partition) while splitting an oversized one.
-    overwrite_partitions(merged.checkpoint(eager=True).hint("rebalance", partition), path, [partition])
+    merged.hint("rebalance", partition).write.partitionBy(partition).parquet(f"{path}/data/{version}")
+    _publish(spark, path, last + 1, touched, version)

@@ -136,7 +136,7 @@ def test_exact_lower_median_matches_sorting(spark, rows, width):
                      max_size=40),
        depth=st.integers(1, 4))
 def test_position_lookbacks_match_brute_force(spark, rows, depth):
-    from bandwise.operators.sequences import ordered_positions, preceding_rows, previous_row
+    from bandwise.operators.sequences import ordered_positions, over_preceding, previous_row
     df = spark.createDataFrame([(k, t, v, i) for i, (k, t, v) in enumerate(rows)],
                                "k string, t int, v int, rid int")
     positioned = ordered_positions(df, ["k"], ["t", "rid"])
@@ -150,13 +150,12 @@ def test_position_lookbacks_match_brute_force(spark, rows, depth):
         for j, (_, rid, _) in enumerate(seq):
             want_prev[rid] = seq[j - 1][2] if j else None
             earlier = [seq[j - d][2] for d in range(1, depth + 1) if j - d >= 0]
-            want_sums[rid] = (sum(earlier), len(earlier)) if earlier else None
+            want_sums[rid] = (sum(earlier) if earlier else None, len(earlier))
     got_prev = {r["rid"]: r["prev_v"] for r in previous_row(positioned, ["k"], "pos", ["v"]).collect()}
     assert got_prev == want_prev
-    agg = preceding_rows(positioned, ["k"], "pos", ["v"], depth, carry=["rid"]).groupBy("rid").agg(
-        F.sum("prev_v").alias("s"), F.count(F.lit(1)).alias("n"))
-    got_sums = {r["rid"]: (r["s"], r["n"]) for r in agg.collect()}
-    assert got_sums == {rid: v for rid, v in want_sums.items() if v is not None}
+    sums = over_preceding(positioned, ["k"], "pos", depth, {"s": F.sum("v"), "n": F.count("v")}, block=5)
+    got_sums = {r["rid"]: (r["s"], r["n"]) for r in sums.collect()}
+    assert got_sums == want_sums
 
 
 @SETTINGS

@@ -1,6 +1,7 @@
 import pytest
 
 from bandwise.plans import quality as q
+from bandwise.plans import revisions as r
 from bandwise.plans import scorers as s
 from tests.helpers import assert_matches_sql
 
@@ -13,6 +14,10 @@ CASES = [
     (s.first_goal_minute_job, s.FIRST_GOAL_MINUTE_SQL),
     (s.match_goal_timeline_job, s.MATCH_GOAL_TIMELINE_SQL),
     (s.comeback_wins_job, s.COMEBACK_WINS_SQL),
+    (s.result_by_lead_and_minute_job, s.RESULT_BY_LEAD_AND_MINUTE_SQL),
+    (r.goal_match_repair_job, r.GOAL_MATCH_REPAIR_SQL),
+    (r.match_completion_times_job, r.MATCH_COMPLETION_TIMES_SQL),
+    (r.segment_report_revisions_job, r.SEGMENT_REPORT_REVISIONS_SQL),
     (q.goal_row_audit_job, q.GOAL_ROW_AUDIT_SQL),
     (q.result_row_audit_job, q.RESULT_ROW_AUDIT_SQL),
     (q.orphan_goal_rows_job, q.ORPHAN_GOAL_ROWS_SQL),
