@@ -248,8 +248,8 @@ def _delays(df: DataFrame, source: str, since: str) -> DataFrame:
         (micros / F.lit(3_600_000_000.0)).alias("delay"))
 
 
-def exact_lower_median(values: DataFrame, group: list[str], value: str,
-                       bucket_width: float = 1.0) -> DataFrame:
+def exact_lower_median(values: DataFrame, group: list[str], value: str, bucket_width: float = 1.0,
+                       counts: dict[str, Column] | None = None) -> DataFrame:
     """Per group: row count and the smallest value with at least half the
     rows at or below it, without collecting or sorting whole groups.
 
@@ -259,21 +259,28 @@ def exact_lower_median(values: DataFrame, group: list[str], value: str,
     holding each group's median rank.  Pass two numbers only the rows of
     those buckets in value order (a range-partitioned sort, so even one huge
     bucket is spread over tasks) and picks the row at the remaining rank.
+
+    ``counts`` names conditions whose rows pass one counts as well.
     """
+    counts = counts or {}
+    ensure_checkpoint_dir(values.sparkSession)
     bucketed = values.withColumn("_bucket", F.floor(F.col(value) / F.lit(bucket_width)))
-    hist = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    hist = bucketed.groupBy(*group, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(rows).alias(name) for name, rows in counts.items()]
+    ).checkpoint(eager=True)
     in_group = Window.partitionBy(*group)
     running = hist.withColumns({
+        **{name: F.sum(name).over(in_group) for name in counts},
         "_total": F.sum("_n").over(in_group),
         "_upto": F.sum("_n").over(in_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))})
     target = running.withColumn("_rank", F.ceil(F.col("_total") / 2)).where(
         (F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_n") < F.col("_rank"))
-    ).select(*group, "_bucket", "_total", (F.col("_rank") - (F.col("_upto") - F.col("_n"))).alias("_k"))
+    ).select(*group, "_bucket", "_total", *counts, (F.col("_rank") - (F.col("_upto") - F.col("_n"))).alias("_k"))
     candidates = bucketed.join(broadcast_if_small(target), [*group, "_bucket"], "inner")
     numbered = sequential_ids(candidates, [*group, value], "_pos")
     first = numbered.groupBy(*group).agg(F.min("_pos").alias("_first"))
     picked = numbered.join(first, group).where(F.col("_pos") - F.col("_first") + 1 == F.col("_k"))
-    return picked.select(*group, F.col("_total").alias("records"), F.col(value).alias("median"))
+    return picked.select(*group, F.col("_total").alias("records"), F.col(value).alias("median"), *counts)
 
 
 def feed_latency_by_year(goals: DataFrame, results: DataFrame, since: str = FEED_START,
@@ -285,11 +292,9 @@ def feed_latency_by_year(goals: DataFrame, results: DataFrame, since: str = FEED
     than ``late_hours`` after the start of the match day.
     """
     delays = _delays(goals, "goalscorers", since).unionByName(_delays(results, "match_results", since))
-    late = delays.groupBy("source", "year").agg(
-        (F.count_if(F.col("delay") > late_hours) / F.count(F.lit(1))).alias("late_share"))
-    medians = exact_lower_median(delays, ["source", "year"], "delay")
-    return medians.join(late, ["source", "year"]).select(
-        "source", "year", "records", F.col("median").alias("median_delay_hours"), "late_share")
+    medians = exact_lower_median(delays, ["source", "year"], "delay", counts={"late": F.col("delay") > late_hours})
+    return medians.select("source", "year", "records", F.col("median").alias("median_delay_hours"),
+                          (F.col("late") / F.col("records")).alias("late_share"))
 
 
 def feed_latency_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
