@@ -1,21 +1,21 @@
 """Toxicity of texts from their nearest labelled examples.
 
-Texts are TF-IDF vectors over terms that tell toxic examples from others:
-whole words and the beginnings of words, which also catch inflected and
-compound forms. The nearest examples by cosine are found exactly with an
-inverted index: per term the weights of all examples, with the largest weight
-of each block of examples. The block maxima bound what a block can reach, so
-blocks are scored from the highest bound on and the search ends when no block
-left can reach the nearest ones found. These vote by similarity and are
-returned as evidence.
+Texts are TF-IDF vectors over all terms of the examples: whole words and the
+beginnings of words, which also catch inflected and compound forms. Most words
+of a text say nothing about toxicity, so each term also weighs by how far the
+toxic share of the examples with it is from that of all examples. No term is
+left out, however rare. The nearest examples by cosine are found exactly with
+an inverted index. They vote by similarity and are returned as evidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +23,13 @@ from bandwise.llm.language import fold
 from bandwise.llm.tables import column_names, read_table, saved
 from bandwise.llm.words import ALPHANUMERIC, chunks, mix, prefix_hashes, span_hashes, word_hashes
 
-#: Labelled examples and terms kept at most; the sample takes the ids whose hash comes first.
-EXAMPLES, TERMS = 8192, 512
-#: A term is used if its chi-squared statistic against the label is at least this.
-SIGNIFICANCE = 50.0
-BLOCK = 64
+#: Labelled examples kept at most; the sample takes the ids whose hash comes first.
+EXAMPLES = 8192
 NEAREST = 15
+#: Examples of the overall toxic share that every term is taken to have besides its own.
+PRIOR = 5
+#: Terms in most examples, whose weights are kept as a full matrix, and texts compared at once.
+FREQUENT, TEXTS = 1024, 256
 #: Bytes of the word beginnings that are terms of their own.
 BEGINNINGS = (4, 6)
 
@@ -46,114 +47,128 @@ def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(texts_of)
 
 
-class TermVectors:
-    """Counts of chosen terms in texts."""
+def known_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, position in the sorted ``vocabulary`` and count of each distinct term that is in it."""
+    size = len(vocabulary)
+    if not size:
+        return (np.zeros(0, np.int64),) * 3
+    hashes, of = text_terms(texts)
+    at = np.minimum(np.searchsorted(vocabulary, hashes), size - 1)
+    hit = vocabulary[at] == hashes
+    keys, counts = np.unique(of[hit] * size + at[hit], return_counts=True)
+    return keys // size, keys % size, counts
 
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.sort(hashes)
 
-    def counts(self, texts: pa.Array) -> np.ndarray:
-        """Matrix of texts by terms."""
-        size = len(self.hashes)
-        if not size:
-            return np.zeros((len(texts), 0), np.float32)
-        hashes, of = text_terms(texts)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), size - 1)
-        hit = self.hashes[at] == hashes
-        return np.bincount(of[hit] * size + at[hit], minlength=len(texts) * size) \
-            .reshape(len(texts), size).astype(np.float32)
+def tf_idf(text: np.ndarray, counts: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
+    """Entries of the texts' unit vectors, from the count and weight of each text's terms."""
+    entries = np.log1p(counts) * weights
+    norm = np.sqrt(np.bincount(text, entries**2, texts))
+    return (entries / np.maximum(norm, 1e-12)[text]).astype(np.float32)
 
 
-def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Unit vectors; a text without any term stays zero."""
-    weights = np.log1p(counts) * idf.astype(np.float32)
-    return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
+def term_contrast(examples: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Divergence of the toxic share of the examples with a term from the overall ``share``."""
+    if not 0 < share < 1:
+        return np.ones(len(examples))
+    own = (toxic + PRIOR * share) / (examples + PRIOR)
+    return own * np.log(own / share) + (1 - own) * np.log((1 - own) / (1 - share))
 
 
 class ExampleIndex:
-    """Inverted index of labelled examples with block maxima."""
-
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        order = np.lexsort((ids, vectors.argmax(axis=1) if vectors.shape[1] else ids))  # alike ones share blocks
-        pad = -len(ids) % BLOCK
-        self.ids, self.labels = ids[order], labels[order]
-        self.postings = np.pad(vectors[order].T, ((0, 0), (0, pad)))
-        self.best = self.postings.reshape(len(self.postings), (len(ids) + pad) // BLOCK, BLOCK).max(axis=2)
-        plain = ~vectors.any(axis=1)
+    """Inverted index of labelled examples: per term the examples with it and their entries."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, example: np.ndarray, term: np.ndarray,
+                 entries: np.ndarray, terms: int):
+        order = np.argsort(term, kind="stable")
+        self.ids, self.labels = ids, labels
+        self.examples, self.entries = example[order].astype(np.int32), entries[order]
+        self.first = np.searchsorted(term[order], np.arange(terms + 1))
+        self.frequent = np.argsort(-np.diff(self.first), kind="stable")[:FREQUENT]
+        plain = np.bincount(example, minlength=len(ids)) == 0
         self.plain_rate = (labels[plain].sum() + 0.5 * labels.mean()) / (plain.sum() + 0.5) if len(ids) else 0.0
 
-    def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """Entries of the frequent terms in all examples."""
+        out = np.zeros((len(self.frequent), len(self.ids)), np.float32)
+        for row, term in zip(out, self.frequent, strict=True):
+            own = slice(self.first[term], self.first[term + 1])
+            row[self.examples[own]] = self.entries[own]
+        return out
+
+    @cached_property
+    def place(self) -> np.ndarray:
+        """Row of each term in ``matrix``, or -1."""
+        out = np.full(len(self.first) - 1, -1)
+        out[self.frequent] = np.arange(len(self.frequent))
+        return out
+
+    def similarities(self, text: np.ndarray, term: np.ndarray, entries: np.ndarray, texts: int) -> np.ndarray:
+        """Cosine of every text with every example."""
+        place = self.place[term]
+        dense = np.zeros((texts, len(self.frequent)), np.float32)
+        often = place >= 0
+        dense[text[often], place[often]] = entries[often]
+        text, term, entries = text[~often], term[~often], entries[~often]
+        count = self.first[term + 1] - self.first[term]
+        at = np.arange(count.sum()) + np.repeat(self.first[term] - np.cumsum(count) + count, count)
+        rest = np.bincount(np.repeat(text * len(self.ids), count) + self.examples[at],
+                           np.repeat(entries, count) * self.entries[at], texts * len(self.ids))
+        return dense @ self.matrix + rest.reshape(texts, len(self.ids))
+
+    def nearest(self, similar: np.ndarray, k: int) -> np.ndarray:
         """The ``k`` examples of the largest cosine and all that tie with the last, best first."""
-        terms = np.flatnonzero(query)
-        bound = query[terms] @ self.best[terms]
-        blocks = np.argsort(-bound, kind="stable")
-        found, similar, floor = np.zeros(0, np.int64), np.zeros(0, np.float32), 1e-5
-        for i in range(0, len(blocks), 4):
-            some = blocks[i : i + 4]
-            if bound[some[0]] < floor - 1e-6:
-                break
-            rows = (some[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            found = np.append(found, rows)
-            similar = np.append(similar, query[terms] @ self.postings[np.ix_(terms, rows)])
-            if len(similar) > k:
-                floor = max(floor, np.partition(similar, -k)[-k])
-            keep = similar >= floor - 1e-6
-            found, similar = found[keep], similar[keep]
-        order = np.lexsort((found, -similar))
-        return found[order], similar[order]
-
-    def score(self, query: np.ndarray) -> tuple[float, list[int]]:
+        floor = np.partition(similar, -k)[-k] if len(similar) > k else 0.0
+        found = np.flatnonzero(similar >= max(floor, 1e-5))
+        return found[np.argsort(-similar[found], kind="stable")]
+
+    def score(self, similar: np.ndarray) -> tuple[float, list[int]]:
         """Share of toxic votes, weighted by similarity, and the ids of the closest examples."""
-        if not query.any():
-            return float(self.plain_rate), []
-        rows, similar = self.nearest(query, NEAREST)
-        votes = similar.astype(np.float64) ** 2
+        rows = self.nearest(similar, NEAREST)
+        votes = similar[rows] ** 2
         score = (votes @ self.labels[rows] + 0.5 * self.plain_rate) / (votes.sum() + 0.5)
         return float(min(1.0, score)), self.ids[rows[:3]].tolist()
 
 
-def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "text"):
             hashes, of = text_terms(part["text"])
-            pairs = np.unique(np.stack([hashes, of.astype(np.uint64)], axis=1), axis=0)
-            toxic = part["toxic"].to_numpy()[pairs[:, 1].astype(np.int64)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs[:, 0].copy().view(np.int64)), pa.array(toxic.astype(np.int64))], ["term", "toxic"])
-
-
-def _example_counts(terms: TermVectors):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["toxic"], pa.array([row.tobytes() for row in terms.counts(part["text"])],
-                                                         pa.binary())], ["id", "toxic", "counts"])
-    return run
+            order = np.lexsort((hashes, of))
+            hashes, of = hashes[order], of[order]
+            new = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]).astype(bool) | (np.diff(of, prepend=-1) != 0))
+            bounds = pa.array(np.searchsorted(of[new], np.arange(part.num_rows + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                part["id"], part["toxic"], pa.ListArray.from_arrays(bounds, pa.array(hashes[new].view(np.int64))),
+                pa.ListArray.from_arrays(bounds, pa.array(np.diff(new, append=len(of)), pa.int32()))],
+                ["id", "toxic", "terms", "counts"])
 
 
-def _document_frequency(terms: TermVectors):
+def _document_frequency(vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(terms.hashes), np.int64)
+        total = np.zeros(len(vocabulary.value), np.int64)
         for batch in batches:
             for part in chunks(batch, "text"):
-                total += (terms.counts(part["text"]) > 0).sum(axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["term", "n"])
+                total += np.bincount(known_terms(part["text"], vocabulary.value)[1], minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["term", "n"])
     return run
 
 
-def _score(model):
+def _score(vocabulary, model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, idf, index = model.value
+        weights, index = model.value
         for batch in batches:
-            for part in chunks(batch, "text"):
-                vectors, same = np.unique(tf_idf(terms.counts(part["text"]), idf), axis=0, return_inverse=True) \
-                    if len(idf) else (np.zeros((1, 0), np.float32), np.zeros(part.num_rows, np.int64))
-                found = [index.score(v) for v in vectors]
-                yield pa.RecordBatch.from_arrays([
-                    part["id"], pa.array([found[i][0] for i in same.ravel()], pa.float64()),
-                    pa.array([found[i][1] for i in same.ravel()], pa.list_(pa.int64()))],
-                    ["doc_id", "score", "evidence"])
+            for chunk in chunks(batch, "text"):
+                for start in range(0, chunk.num_rows, TEXTS):
+                    part = chunk.slice(start, TEXTS)
+                    text, term, counts = known_terms(part["text"], vocabulary.value)
+                    entries = tf_idf(text, counts, weights[term], part.num_rows)
+                    found = [index.score(s) for s in
+                             np.round(index.similarities(text, term, entries, part.num_rows), 5)]
+                    yield pa.RecordBatch.from_arrays([
+                        part["id"], pa.array([f[0] for f in found], pa.float64()),
+                        pa.array([f[1] for f in found], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
     return run
 
 
@@ -163,36 +178,32 @@ def toxicity_scores(documents: DataFrame, examples: DataFrame, *, id_column: str
 
     Returns one row per document row: ``doc_id``, ``score`` (0 to 1) and
     ``evidence`` (ids of the closest examples). Null and empty texts, and
-    texts without any telling term, get the toxic share of such examples and
-    no evidence. Examples without a label are ignored; without any example
+    texts without any term of an example, get the toxic share of such examples
+    and no evidence. Examples without a label are ignored; without any example
     every score is 0. At most ``EXAMPLES`` labelled rows are used.
     """
     docs = column_names(documents, {"id": id_column, "text": text_column})
     sample = column_names(examples, {"id": id_column, "toxic": label_column}).where("toxic is not null").distinct() \
         .orderBy(F.xxhash64("id"), "id", "toxic").limit(EXAMPLES)
-    labelled = saved(docs.join(F.broadcast(saved(sample)), "id").select(
-        F.col("id").cast("long").alias("id"), "text", F.col("toxic").cast("long").alias("toxic")))
-    size = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    with_term, toxic = F.col("n"), F.col("toxic")
-    expected = with_term * (size["toxic"] / max(size["n"], 1))
-    spread_of = expected * (1 - size["toxic"] / max(size["n"], 1)) * (1 - with_term / max(size["n"] + 1, 1))
-    telling = labelled.mapInArrow(_term_labels, "term long, toxic long").groupBy("term") \
-        .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")) \
-        .select("term", F.try_divide((toxic - expected) ** 2, spread_of).alias("chi")) \
-        .where(F.col("chi") >= SIGNIFICANCE).orderBy(F.desc("chi"), "term").limit(TERMS).collect()
-    terms = TermVectors(np.array([r["term"] for r in telling], np.int64).view(np.uint64))
-    frequency = np.zeros(len(telling))
-    if telling:
-        for row in docs.select("text").mapInArrow(_document_frequency(terms), "term long, n long") \
-                .groupBy("term").agg(F.sum("n").alias("n")).collect():
-            frequency[row["term"]] = row["n"]
-    idf = np.log((docs.count() + 1) / (frequency + 1)) + 1
-    rows = labelled.mapInArrow(_example_counts(terms), "id long, toxic long, counts binary").collect()
-    counts = np.array([np.frombuffer(r["counts"], np.float32) for r in rows], np.float32).reshape(len(rows), len(idf))
-    index = ExampleIndex(np.array([r["id"] for r in rows], np.int64), np.array([r["toxic"] for r in rows], np.float64),
-                         tf_idf(counts, idf))
-    model = docs.sparkSession.sparkContext.broadcast((terms, idf, index))
-    return docs.mapInArrow(_score(model), "doc_id long, score double, evidence array<long>")
+    rows = docs.join(F.broadcast(saved(sample)), "id").select(
+        F.col("id").cast("long").alias("id"), "text", F.col("toxic").cast("long").alias("toxic")) \
+        .mapInArrow(_example_terms, "id long, toxic long, terms array<long>, counts array<int>") \
+        .toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")]).combine_chunks()
+    ids, labels = rows["id"].to_numpy(), rows["toxic"].to_numpy().astype(np.float64)
+    example = np.repeat(np.arange(len(ids)), pc.list_value_length(rows["terms"]).to_numpy())
+    vocabulary, term = np.unique(pc.list_flatten(rows["terms"]).to_numpy().view(np.uint64), return_inverse=True)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    found = docs.select("text").mapInArrow(_document_frequency(shared), "term long, n long") \
+        .groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(len(vocabulary))
+    frequency[found["term"].to_numpy()] = found["n"].to_numpy()
+    weights = (np.log((docs.count() + 1) / (frequency + 1)) + 1) * term_contrast(
+        np.bincount(term, minlength=len(vocabulary)), np.bincount(term, labels[example], len(vocabulary)),
+        labels.mean() if len(labels) else 0.0)
+    entries = tf_idf(example, pc.list_flatten(rows["counts"]).to_numpy(), weights[term], len(ids))
+    index = ExampleIndex(ids, labels, example, term, entries, len(vocabulary))
+    model = docs.sparkSession.sparkContext.broadcast((weights, index))
+    return docs.mapInArrow(_score(shared, model), "doc_id long, score double, evidence array<long>")
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -216,15 +216,21 @@ def test_personal_data_and_masking(spark):
     assert personal_data.personal_spans(table.limit(0)).count() == 0
 
 
-def test_nearest_examples_are_exact():
-    random_state = np.random.default_rng(0)
-    vectors = toxicity.tf_idf(random_state.poisson(0.1, (700, 30)).astype(np.float32), np.ones(30))
-    index = toxicity.ExampleIndex(np.arange(700), np.ones(700), vectors)
-    for query in vectors[:60]:
+def test_nearest_examples_are_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "FREQUENT", 12)  # so that terms of both kinds are compared
+    counts = np.random.default_rng(0).poisson(0.1, (700, 30))
+    example, term = np.nonzero(counts)
+    entries = toxicity.tf_idf(example, counts[example, term], np.ones(len(term)), 700)
+    index = toxicity.ExampleIndex(np.arange(700), np.ones(700), example, term, entries, 30)
+    vectors = np.log1p(counts) / np.maximum(np.linalg.norm(np.log1p(counts), axis=1, keepdims=True), 1e-12)
+    own = example < 60
+    similar = index.similarities(example[own], term[own], entries[own], 60)
+    assert np.allclose(similar, vectors[:60] @ vectors.T, atol=1e-5)
+    for query, found in zip(vectors[:60], np.round(similar, 5), strict=True):
         if query.any():
-            rows, similar = index.nearest(query, 15)
-            every = np.sort(query @ index.postings)[::-1]
-            assert np.allclose(similar, every[: len(rows)], atol=1e-5) and every[len(rows)] <= every[14]
+            rows = index.nearest(found, 15)
+            every = np.sort(query @ vectors.T)[::-1]
+            assert np.allclose(found[rows], every[: len(rows)], atol=2e-5) and every[len(rows)] <= every[14]
 
 
 def test_toxicity_on_texts_not_learnt_from(spark):
@@ -237,3 +243,15 @@ def test_toxicity_on_texts_not_learnt_from(spark):
     assert all((scores[i] >= 0.5) == bool(label) for i, _, label in rows[300:400])
     assert scores[900] == scores[901] < 0.5
     assert toxicity.toxicity_scores(table, table.limit(0)).where("score <> 0").count() == 0
+
+
+def test_toxic_words_of_a_small_group_count(spark):
+    # "grumph" and "snarl" stand for toxic words in these made-up texts; "snarl" has three examples only.
+    def toxic(i):
+        return "snarl" if i in (50, 150, 250, 350) else "grumph" if i % 5 == 1 else ""
+    rows = [(i, f"{prose(i, 30)} {toxic(i)}", int(bool(toxic(i)))) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r["doc_id"]: r for r in toxicity.toxicity_scores(
+        table.drop("toxic"), table.where("doc_id < 300").select("doc_id", "toxic")).collect()}
+    assert set(found[350]["evidence"]) == {50, 150, 250}
+    assert found[350]["score"] >= 0.5 > max(found[i]["score"] for i, _, label in rows[300:] if not label)
