@@ -135,21 +135,25 @@ def _predict(model):
 def learn_languages(labelled: DataFrame, *, text_column: str = "text", lang_column: str = "lang") -> dict[str, Parser]:
     """One parser per label, from a sample of its texts bounded by ``SAMPLE_DOCUMENTS`` and ``SAMPLE_BYTES``.
 
-    The sample does not depend on how the rows are dealt: it takes the texts
-    whose hash comes first. Rows without a label or text are left out.
+    The sample does not depend on how the rows are dealt or how often a text
+    is repeated: it takes the distinct texts whose hash comes first. Rows
+    without a label or text are left out.
     """
     rows = column_names(labelled, {"text": text_column, "lang": lang_column}).where(
         "lang is not null and text is not null")
     order = F.xxhash64("text")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    share = F.lit(0.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, SAMPLE_DOCUMENTS / n)).otherwise(share)
-    drawn = rows.where((F.pmod(order, F.lit(1 << 20)) / (1 << 20)) < share) \
+    sizes = {r["lang"]: r["n"] for r in rows.select("lang", order.alias("order")).distinct()
+             .groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    last = F.lit(-(1 << 63))
+    for lang, n in sizes.items():  # twice as many as needed are drawn, so that chance leaves enough
+        drawn = min((1 << 64) - 1, (2 * SAMPLE_DOCUMENTS << 64) // n)
+        last = F.when(F.col("lang") == lang, F.lit(drawn - (1 << 63))).otherwise(last)
+    drawn = rows.where(order <= last) \
         .select("lang", order.alias("order"), F.substring("text", 1, 4000).alias("text")).distinct().collect()
     samples: dict[str, list[bytes]] = {lang: [] for lang in sorted(sizes)}
     for row in sorted(drawn, key=lambda r: (r["lang"], r["order"], r["text"])):
-        samples[row["lang"]].append(letters(np.frombuffer(row["text"].encode(), np.uint8)).tobytes())
+        if len(samples[row["lang"]]) < SAMPLE_DOCUMENTS:
+            samples[row["lang"]].append(letters(np.frombuffer(row["text"].encode(), np.uint8)).tobytes())
     out = {}
     for lang, texts in samples.items():
         each = max(200, SAMPLE_BYTES // max(1, len(texts)))

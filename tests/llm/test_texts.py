@@ -198,6 +198,17 @@ def test_language_of_texts_not_learnt_from(spark):
     assert {r["lang_pred"] for r in language.identify_language(table, {}).collect()} == {"und"}
 
 
+def test_languages_with_many_copies_of_one_text_are_learnt(spark):
+    kinds = {k: [f"{k} {prose(i, 20)}" for i in range(3)] for k in ("aa", "bb", "cc", "dd", "ee", "ff")}
+    rows = [(t, k) for k, texts in kinds.items() for t in texts + texts[:1] * 20_000]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    parsers = language.learn_languages(table)
+    assert list(parsers) == list(kinds)
+    for k, texts in kinds.items():
+        for text in texts:  # learnt as a whole: one phrase
+            assert parsers[k].phrases(np.frombuffer(text.encode(), np.uint8)[:, None])[0] == 1
+
+
 def test_personal_data_and_masking(spark):
     # Addresses and numbers are made up for this test.
     texts = ["write to a.b@mail.example.com or +1 (555) 010-0199.", "\U0001F600 10.0.0.255 and 10.0.0.256", None, "",
