@@ -19,6 +19,11 @@ from bandwise.llm.tables import read_table, saved
 from bandwise.operators.sizing import broadcast_if_small
 from bandwise.session import fresh_shared_path
 
+#: Words in a row that a document may not share with a benchmark.
+PASSAGE = 10
+#: A word as benchmark passages count them: ASCII letters, digits and any character beyond ASCII.
+WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in missing languages."""
@@ -39,8 +44,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of a benchmark."""
-    passages = benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
+    """Drop documents that repeat ``PASSAGE`` words of a benchmark.
+
+    Shorter items are left out: an answer of one word is in many clean documents.
+    """
+    long = F.regexp_count("text", F.lit(WORD)) >= PASSAGE
+    passages = benchmark_passages(docs, read_table(spark, data_dir, "benchmark").where(long), PASSAGE)
     leaks = saved(passages.where(F.size("spans") > 0).select("doc_id"))
     return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(*docs.columns)
 

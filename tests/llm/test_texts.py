@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from bandwise.llm import contamination, language, likelihood, near_copies, packing, personal_data, toxicity
 from bandwise.llm.components import connected_components
 from bandwise.llm.words import SPACED, word_hashes
@@ -266,3 +267,13 @@ def test_toxic_words_of_a_small_group_count(spark):
         table.drop("toxic"), table.where("doc_id < 300").select("doc_id", "toxic")).collect()}
     assert set(found[350]["evidence"]) == {50, 150, 250}
     assert found[350]["score"] >= 0.5 > max(found[i]["score"] for i, _, label in rows[300:] if not label)
+
+
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    long = "It is é 4 " + prose(3, 6)
+    items = [(1, "Paris"), (2, prose(1, 9)), (3, long), (4, None), (5, "-- yes, -- no --")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["We saw Paris in spring", prose(1, 30), f"so: {long}!", "yes no yes no yes no yes no yes no yes no", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in kept} == {0, 1, 3, 4}
