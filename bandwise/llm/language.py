@@ -136,28 +136,33 @@ def learn_languages(labelled: DataFrame, *, text_column: str = "text", lang_colu
     """One parser per label, from a sample of its texts bounded by ``SAMPLE_DOCUMENTS`` and ``SAMPLE_BYTES``.
 
     The sample does not depend on how the rows are dealt or how often a text
-    is repeated: it takes the distinct texts whose hash comes first. Rows
-    without a label or text are left out.
+    is repeated: it takes the distinct texts whose hash comes first, and of
+    each a stretch at a place given by the hash, as many texts of one source may
+    begin alike. Rows without a label or text are left out.
     """
     rows = column_names(labelled, {"text": text_column, "lang": lang_column}).where(
         "lang is not null and text is not null")
-    order = F.xxhash64("text")
-    sizes = {r["lang"]: r["n"] for r in rows.select("lang", order.alias("order")).distinct()
+    hashed = F.xxhash64("text")
+    sizes = {r["lang"]: r["n"] for r in rows.select("lang", hashed.alias("order")).distinct()
              .groupBy("lang").agg(F.count("*").alias("n")).collect()}
     last = F.lit(-(1 << 63))
     for lang, n in sizes.items():  # twice as many as needed are drawn, so that chance leaves enough
         drawn = min((1 << 64) - 1, (2 * SAMPLE_DOCUMENTS << 64) // n)
         last = F.when(F.col("lang") == lang, F.lit(drawn - (1 << 63))).otherwise(last)
-    drawn = rows.where(order <= last) \
-        .select("lang", order.alias("order"), F.substring("text", 1, 4000).alias("text")).distinct().collect()
-    samples: dict[str, list[bytes]] = {lang: [] for lang in sorted(sizes)}
+    begin = F.pmod(hashed, F.greatest(F.length("text") - 4000, F.lit(0)) + 1) + 1
+    stretch = F.col("text").substr(begin.cast("int"), F.lit(4000))
+    drawn = rows.where(hashed <= last) \
+        .select("lang", hashed.alias("order"), stretch.alias("text")).distinct().collect()
+    samples: dict[str, list[tuple[int, bytes]]] = {lang: [] for lang in sorted(sizes)}
     for row in sorted(drawn, key=lambda r: (r["lang"], r["order"], r["text"])):
         if len(samples[row["lang"]]) < SAMPLE_DOCUMENTS:
-            samples[row["lang"]].append(letters(np.frombuffer(row["text"].encode(), np.uint8)).tobytes())
+            text = letters(np.frombuffer(row["text"].encode(), np.uint8)).tobytes()
+            samples[row["lang"]].append((row["order"], text))
     out = {}
     for lang, texts in samples.items():
         each = max(200, SAMPLE_BYTES // max(1, len(texts)))
-        if sample := b" ".join(t[:each] for t in texts)[:SAMPLE_BYTES]:
+        places = [(order % max(1, len(t) - each + 1), t) for order, t in texts]
+        if sample := b" ".join(t[at : at + each] for at, t in places)[:SAMPLE_BYTES]:
             out[lang] = Parser.of(sample)
     return out
 

@@ -210,6 +210,21 @@ def test_languages_with_many_copies_of_one_text_are_learnt(spark):
             assert parsers[k].phrases(np.frombuffer(text.encode(), np.uint8)[:, None])[0] == 1
 
 
+def test_languages_are_learnt_beyond_a_common_beginning(spark):
+    notice, kinds = prose(7, 80), {"aa": "aeimnrst", "bb": "oukpzwhg"}
+
+    def text(kind, seed):
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choice(kinds[kind]) for _ in range(5)) for _ in range(150))
+
+    rows = [(f"{notice} {text(k, i)}", k) for k in kinds for i in range(220)]
+    parsers = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    new = spark.createDataFrame([(i, text(k, 1000 + i)) for i, k in enumerate(["aa", "bb"] * 5)],
+                                "doc_id long, text string")
+    found = dict(language.identify_language(new, parsers).select("doc_id", "lang_pred").collect())
+    assert [found[i] for i in range(10)] == ["aa", "bb"] * 5
+
+
 def test_personal_data_and_masking(spark):
     # Addresses and numbers are made up for this test.
     texts = ["write to a.b@mail.example.com or +1 (555) 010-0199.", "\U0001F600 10.0.0.255 and 10.0.0.256", None, "",
