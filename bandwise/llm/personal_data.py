@@ -207,12 +207,13 @@ def _written(spans: str) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets."""
+    """The text with each span replaced by its kind in brackets; overlapping ones as one, by the kind of the first."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
     def step(state: Column, span: Column) -> Column:
         kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] < state["at"], state).otherwise(F.struct(
+        joined = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out"))
+        return F.when(span["start"] < state["at"], joined).otherwise(F.struct(
             span["end"].alias("at"), F.concat(state["out"], kept, names[span["kind"]]).alias("out")))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))

@@ -243,6 +243,15 @@ def test_personal_data_and_masking(spark):
     assert personal_data.personal_spans(table.limit(0)).count() == 0
 
 
+def test_masks_cover_overlapping_spans(spark):
+    # The number and the address are made up for this test.
+    text = "at +49 301234567.anna@x.com now"
+    kinds = [personal_data.KINDS.index(k) for k in ("phone", "email")]
+    spans = [(3, kinds[0], 16), (7, kinds[1], 27), (8, kinds[0], 12)]
+    table = spark.createDataFrame([(text, spans)], "text string, spans array<struct<start:int,kind:int,end:int>>")
+    assert table.select(personal_data.masked(table["text"], table["spans"])).first()[0] == "at [PHONE] now"
+
+
 def test_nearest_examples_are_exact(monkeypatch):
     monkeypatch.setattr(toxicity, "FREQUENT", 12)  # so that terms of both kinds are compared
     counts = np.random.default_rng(0).poisson(0.1, (700, 30))
