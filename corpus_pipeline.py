@@ -37,8 +37,20 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
         .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``: of repeated ones the first in the order of all columns."""
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    repeated = broadcast_if_small(repeated)
+    first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id") \
+        .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return saved(docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(first))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, once."""
+    docs = one_row_each(docs)
     extra = saved(near_copies(docs).where("not kept").select("doc_id"))
     return docs.join(broadcast_if_small(extra), "doc_id", "left_anti").select(*docs.columns)
 

@@ -301,3 +301,11 @@ def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert {r["doc_id"] for r in kept} == {0, 1, 3, 4}
+
+
+def test_repeated_rows_are_kept_once(spark):
+    texts = [(1, prose(1, 40)), (1, prose(1, 40)), (2, prose(2, 40)), (3, prose(1, 40)), (4, prose(4, 40)),
+             (4, prose(5, 40))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [texts[0], texts[2], min(texts[4:])]
