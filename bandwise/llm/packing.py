@@ -40,9 +40,8 @@ class WordTokenizer:
     Texts with several white-space characters in a row are encoded as a whole.
     """
 
-    REMEMBERED = 1_200_000
-
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int):
+        self.remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         if type(self.tokenizer.pre_tokenizer).__name__ != "ByteLevel" or self.tokenizer.normalizer:
@@ -76,7 +75,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        if len(self.parts) > self.REMEMBERED:
+        if len(self.parts) > self.remembered:
             self.parts.clear()
         cut = [text.replace("\n", " \n").split(" ") for text in texts]
         if new := set().union(*cut).difference(self.parts):
@@ -161,14 +160,14 @@ class Packer:
 
 
 @lru_cache(maxsize=1)
-def tokenizer_at(path: str) -> WordTokenizer:
+def tokenizer_at(path: str, remembered: int) -> WordTokenizer:
     """The tokenizer of this Python process, with what it remembers."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, remembered)
 
 
-def _pack(path: str, length: int, end_id: int):
+def _pack(path: str, length: int, end_id: int, remembered: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = tokenizer_at(path), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = tokenizer_at(path, remembered), np.array([end_id], "<u4").tobytes()
         packer = Packer(length, TaskContext.get().partitionId() << 36)
         for batch in batches:
             for part in chunks(batch, "text"):
@@ -182,17 +181,18 @@ def _pack(path: str, length: int, end_id: int):
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 0, *,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   remembered: int = 1_200_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Place the tokens of every document, with ``end_id`` after them, in sequences of ``length`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` (tokens of its document
     before it), ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit
     integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
     A null text counts as empty: one piece with the end token. The file at
-    ``tokenizer_path`` must be readable on every executor.
+    ``tokenizer_path`` must be readable on every executor. A Python worker keeps the
+    ids of up to ``remembered`` words (about 200 bytes each) for its next task.
     """
     docs = column_names(documents, {"id": id_column, "text": text_column})
-    return docs.mapInArrow(_pack(tokenizer_path, length, end_id), SCHEMA)
+    return docs.mapInArrow(_pack(tokenizer_path, length, end_id, remembered), SCHEMA)
 
 
 def default_tokenizer() -> str:
