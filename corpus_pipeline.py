@@ -21,6 +21,8 @@ from bandwise.session import fresh_shared_path
 
 #: Words in a row that a document may not share with a benchmark.
 PASSAGE = 10
+#: Words whose token ids a Python worker keeps: few, as the workers of the other stages live on beside it.
+REMEMBERED = 150_000
 #: A word as benchmark passages count them: ASCII letters, digits and any character beyond ASCII.
 WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
 
@@ -76,7 +78,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize and pack what is left."""
-    return pack_documents(docs, default_tokenizer())
+    return pack_documents(docs, default_tokenizer(), remembered=REMEMBERED)
 
 
 STAGES = [
