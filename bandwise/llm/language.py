@@ -29,6 +29,8 @@ UNKNOWN = "und"
 SAMPLE_BYTES, SAMPLE_DOCUMENTS = 48_000, 200
 #: Bytes parsed in step as one piece.
 PIECE = 512
+#: Byte that fills the last piece of a text; it is in no text, as only letters and spaces are compared.
+PADDING = 0
 
 _LETTER = np.zeros(256, np.uint8)
 _LETTER[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -85,12 +87,15 @@ class Parser(NamedTuple):
         codes = np.zeros(256, np.int32)
         symbols = sorted(set(sample))
         codes[symbols] = np.arange(1, len(symbols) + 1)
-        step = np.full((len(moves), len(symbols) + 1), -1, np.int32)
+        codes[PADDING] = len(symbols) + 1
+        step = np.full((len(moves), len(symbols) + 2), -1, np.int32)
         for state, targets in enumerate(moves):
             for symbol, target in targets.items():
                 step[state, codes[symbol]] = 2 * target
         start = np.where(step[0] < 0, 0, step[0]) + 1  # a new phrase begins with this symbol
-        return cls(codes, np.where(step < 0, start[None, :], step))
+        step = np.where(step < 0, start[None, :], step)
+        step[:, codes[PADDING]] = 2 * np.arange(len(moves))  # nothing happens after the end of a text
+        return cls(codes, step)
 
     def phrases(self, pieces: np.ndarray) -> np.ndarray:
         """Longest-match phrases of each column of ``pieces``."""
@@ -114,7 +119,7 @@ def _predict(model):
                 texts = [letters(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 length = np.array([len(t) for t in texts])
                 count = -(-length // PIECE)
-                pieces = np.full((count.sum(), PIECE), ord(" "), np.uint8)
+                pieces = np.full((count.sum(), PIECE), PADDING, np.uint8)
                 flat, at = pieces.ravel(), np.cumsum(count) - count
                 for text, begin in zip(texts, at * PIECE, strict=True):
                     flat[begin : begin + len(text)] = text
