@@ -5,7 +5,8 @@ beginnings of words, which also catch inflected and compound forms. Most words
 of a text say nothing about toxicity, so each term also weighs by how far the
 toxic share of the examples with it is from that of all examples. No term is
 left out, however rare. The nearest examples by cosine are found exactly with
-an inverted index. They vote by similarity and are returned as evidence.
+an inverted index in blocks, of which only those are compared that may hold one
+of them. They vote by similarity and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -29,7 +30,11 @@ NEAREST = 15
 #: Examples of the overall toxic share that every term is taken to have besides its own.
 PRIOR = 5
 #: Terms in most examples, whose weights are kept as a full matrix, and texts compared at once.
-FREQUENT, TEXTS = 1024, 256
+FREQUENT, TEXTS = 4096, 64
+#: Examples of a block, at least ``NEAREST``.
+BLOCK = 64
+#: Cosines that differ by less count as equal.
+ROUNDING = 1e-5
 #: Bytes of the word beginnings that are terms of their own.
 BEGINNINGS = (4, 6)
 
@@ -75,27 +80,42 @@ def term_contrast(examples: np.ndarray, toxic: np.ndarray, share: float) -> np.n
 
 
 class ExampleIndex:
-    """Inverted index of labelled examples: per term the examples with it and their entries."""
+    """Inverted index of labelled examples in blocks, with the largest entry of each frequent term per block.
+
+    Examples with the same strongest term stand together, so that most blocks have nothing for a text.
+    """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, example: np.ndarray, term: np.ndarray,
                  entries: np.ndarray, terms: int):
+        strongest = np.full(len(ids), -1)
+        rising = np.argsort(entries, kind="stable")
+        strongest[example[rising]] = term[rising]
+        placed = np.argsort(strongest, kind="stable")
+        place = np.empty(len(ids), np.int64)
+        place[placed] = np.arange(len(ids))
         order = np.argsort(term, kind="stable")
-        self.ids, self.labels = ids, labels
-        self.examples, self.entries = example[order].astype(np.int32), entries[order]
+        self.ids, self.labels = ids[placed], labels[placed]
+        self.examples, self.entries = place[example[order]].astype(np.int32), entries[order]
         self.first = np.searchsorted(term[order], np.arange(terms + 1))
         self.frequent = np.argsort(-np.diff(self.first), kind="stable")[:FREQUENT]
+        self.blocks = -(-len(ids) // BLOCK)
         plain = np.bincount(example, minlength=len(ids)) == 0
         self.plain_rate = (labels[plain].sum() + 0.5 * labels.mean()) / (plain.sum() + 0.5) if len(ids) else 0.0
 
     @cached_property
     def matrix(self) -> np.ndarray:
-        """Entries of the frequent terms in all examples."""
-        out = np.zeros((len(self.frequent), len(self.ids)), np.float32)
-        for row, term in zip(out, self.frequent, strict=True):
+        """Entries of the frequent terms in the examples of each block."""
+        out = np.zeros((self.blocks, len(self.frequent), BLOCK), np.float32)
+        for row, term in enumerate(self.frequent):
             own = slice(self.first[term], self.first[term + 1])
-            row[self.examples[own]] = self.entries[own]
+            out[self.examples[own] // BLOCK, row, self.examples[own] % BLOCK] = self.entries[own]
         return out
 
+    @cached_property
+    def most(self) -> np.ndarray:
+        """Largest entry of each frequent term in each block."""
+        return self.matrix.max(axis=2, initial=0).T
+
     @cached_property
     def place(self) -> np.ndarray:
         """Row of each term in ``matrix``, or -1."""
@@ -104,7 +124,14 @@ class ExampleIndex:
         return out
 
     def similarities(self, text: np.ndarray, term: np.ndarray, entries: np.ndarray, texts: int) -> np.ndarray:
-        """Cosine of every text with every example."""
+        """Cosine of every text with every example that may be among its ``NEAREST``, 0 for others.
+
+        Rare terms, which make up most of a cosine, are added up first. That gives a
+        cosine that ``NEAREST`` examples reach at least, and together with the largest
+        entries of the frequent terms a bound for each block. Only blocks that may
+        reach that cosine are compared in full.
+        """
+        shape = texts, self.blocks, BLOCK
         place = self.place[term]
         dense = np.zeros((texts, len(self.frequent)), np.float32)
         often = place >= 0
@@ -112,15 +139,24 @@ class ExampleIndex:
         text, term, entries = text[~often], term[~often], entries[~often]
         count = self.first[term + 1] - self.first[term]
         at = np.arange(count.sum()) + np.repeat(self.first[term] - np.cumsum(count) + count, count)
-        rest = np.bincount(np.repeat(text * len(self.ids), count) + self.examples[at],
-                           np.repeat(entries, count) * self.entries[at], texts * len(self.ids))
-        return dense @ self.matrix + rest.reshape(texts, len(self.ids))
+        rest = np.bincount(np.repeat(text * (self.blocks * BLOCK), count) + self.examples[at],
+                           np.repeat(entries, count) * self.entries[at], np.prod(shape)).reshape(shape)
+        out = np.zeros(shape, np.float32)
+        if not self.blocks:
+            return out.reshape(texts, 0)
+        bounds = dense @ self.most + rest.max(axis=2)
+        floor = np.partition(rest.reshape(texts, -1), -NEAREST, axis=1)[:, -NEAREST, None]
+        opened = bounds >= np.maximum(floor - 2 * ROUNDING, ROUNDING / 2)
+        for block in np.flatnonzero(opened.any(axis=0)):
+            rows = np.flatnonzero(opened[:, block])
+            out[rows, block] = dense[rows] @ self.matrix[block] + rest[rows, block]
+        return out.reshape(texts, -1)[:, : len(self.ids)]
 
     def nearest(self, similar: np.ndarray, k: int) -> np.ndarray:
         """The ``k`` examples of the largest cosine and all that tie with the last, best first."""
         floor = np.partition(similar, -k)[-k] if len(similar) > k else 0.0
-        found = np.flatnonzero(similar >= max(floor, 1e-5))
-        return found[np.argsort(-similar[found], kind="stable")]
+        found = np.flatnonzero(similar >= max(floor, ROUNDING))
+        return found[np.lexsort((self.ids[found], -similar[found]))]
 
     def score(self, similar: np.ndarray) -> tuple[float, list[int]]:
         """Share of toxic votes, weighted by similarity, and the ids of the closest examples."""

@@ -254,6 +254,7 @@ def test_masks_cover_overlapping_spans(spark):
 
 def test_nearest_examples_are_exact(monkeypatch):
     monkeypatch.setattr(toxicity, "FREQUENT", 12)  # so that terms of both kinds are compared
+    monkeypatch.setattr(toxicity, "BLOCK", 16)
     counts = np.random.default_rng(0).poisson(0.1, (700, 30))
     example, term = np.nonzero(counts)
     entries = toxicity.tf_idf(example, counts[example, term], np.ones(len(term)), 700)
@@ -261,7 +262,9 @@ def test_nearest_examples_are_exact(monkeypatch):
     vectors = np.log1p(counts) / np.maximum(np.linalg.norm(np.log1p(counts), axis=1, keepdims=True), 1e-12)
     own = example < 60
     similar = index.similarities(example[own], term[own], entries[own], 60)
-    assert np.allclose(similar, vectors[:60] @ vectors.T, atol=1e-5)
+    exact = vectors[:60] @ vectors[index.ids].T
+    compared = similar > 0
+    assert np.allclose(similar[compared], exact[compared], atol=1e-5) and not compared.all()
     for query, found in zip(vectors[:60], np.round(similar, 5), strict=True):
         if query.any():
             rows = index.nearest(found, 15)
@@ -309,3 +312,15 @@ def test_repeated_rows_are_kept_once(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted(map(tuple, kept)) == [texts[0], texts[2], min(texts[4:])]
+
+
+def test_short_texts_are_told_apart_clearly(spark):
+    words = {"aa": "kana lona mina tuna rena", "bb": "kofu lofu mifu tofu refu"}
+    rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=60)), lang)
+            for i, lang in enumerate(["aa", "bb"] * 40)]
+    learnt = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = [(0, "tuna mina kana rena"), (1, "mifu refu kofu lofu")]
+    found = language.identify_language(spark.createDataFrame(asked, "doc_id long, text string"), learnt)
+    found = {r.doc_id: r for r in found.collect()}
+    assert found[0].lang_pred == "aa" and found[1].lang_pred == "bb"
+    assert min(found[0].score, found[1].score) > 0.9
