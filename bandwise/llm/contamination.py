@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwise.llm.tables import column_names, read_table
-from bandwise.llm.words import ALPHANUMERIC, chunks, run_hashes, word_hashes
+from bandwise.llm.words import ALPHANUMERIC, chunks, mix, run_hashes, word_hashes
 
 #: Words in a fingerprint.
 GRAM = 5
@@ -83,13 +83,23 @@ class Items:
         grams = run_hashes(self.words, GRAM)
         inside = self.item[: len(grams)] == self.item[len(self.item) - len(grams) :]
         inside &= length[self.item[: len(grams)]] >= window
-        kept = np.flatnonzero(winnow(grams, window - GRAM + 1) & inside)
+        kept = self._distinct(np.flatnonzero(winnow(grams, window - GRAM + 1) & inside))
         self.fingerprints = Lookup(grams[kept], kept)
         self.short = {}
         for n in np.unique(length[(length > 0) & (length < window)]):
             at = words.first[:-1][length == n]
             self.short[int(n)] = Lookup(run_hashes(self.words, int(n))[at], at)
 
+    def _distinct(self, kept: np.ndarray) -> np.ndarray:
+        """One position of those with the same words within reach in one item: a repeated word has very many."""
+        reach = self.window - GRAM
+        around = self.item[kept].astype(np.uint64)
+        for offset in range(-reach, GRAM + reach):
+            at = np.clip(kept + offset, 0, len(self.words) - 1)
+            inside = (at == kept + offset) & (self.item[at] == self.item[kept])
+            around = mix(around * np.uint64(3) + np.where(inside, self.words[at], np.uint64(offset + reach)))
+        return kept[np.sort(np.unique(around, return_index=True)[1])]
+
     def hits(self, words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Passages ``(first word, word after the last, item)``; ``text`` tells which text each word is of."""
         grams = run_hashes(words, GRAM)

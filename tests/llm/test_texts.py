@@ -324,3 +324,15 @@ def test_short_texts_are_told_apart_clearly(spark):
     found = {r.doc_id: r for r in found.collect()}
     assert found[0].lang_pred == "aa" and found[1].lang_pred == "bb"
     assert min(found[0].score, found[1].score) > 0.9
+
+
+def test_repeated_words_make_few_pairs():
+    zeros, tail = "0 " * 300, "one two three four five six seven eight nine ten"
+    items = contamination.Items([["a"], ["b"]], [zeros + tail, zeros], 10)
+    assert len(items.fingerprints.positions) < 60
+    words = word_hashes(pa.array(["0 " * 5000 + "one two", "0 " * 9 + "1", "x " + tail]), contamination.ALPHANUMERIC)
+    text = np.repeat(np.arange(3), np.diff(words.first))
+    hit = np.zeros(len(text), bool)
+    for start, end, _ in zip(*items.hits(words.hashes, text), strict=True):
+        hit[start:end] = True
+    assert [int(hit[text == i].sum()) for i in range(3)] == [5002, 0, 10]
