@@ -1,8 +1,7 @@
 """Approximate aggregates with stated error bounds.
 
-Memory per group stays fixed however many rows the group holds: distinct
-counts use the HyperLogLog++ sketch that Spark builds per task and merges
-after the shuffle, quantiles of a bounded integer domain use a histogram
+Distinct scorers are counted exactly, as small groups leave a sketch no room
+for a collision. Memory per group stays fixed for the others: quantiles of a bounded integer domain use a histogram
 (and ``percentile_approx`` otherwise), and heavy-hitter counts are combined
 map side before the shuffle.
 """
