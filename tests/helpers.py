@@ -51,16 +51,16 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def duck_rows(data_dir, sql):
-    con = duck(data_dir)
+def duck_rows(data_dir, sql, tables=FOOTBALL_TABLES):
+    con = duck(data_dir, tables)
     try:
         return con.execute(sql).fetchall(), [d[0] for d in con.description]
     finally:
         con.close()
 
 
-def assert_matches_sql(df, data_dir, sql, digits=9):
-    expected, names = duck_rows(data_dir, sql)
+def assert_matches_sql(df, data_dir, sql, digits=9, tables=FOOTBALL_TABLES):
+    expected, names = duck_rows(data_dir, sql, tables)
     assert df.columns == names, (df.columns, names)
     got = canonical_rows(spark_rows(df), digits)
     want = canonical_rows(expected, digits)
