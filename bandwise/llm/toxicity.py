@@ -30,7 +30,9 @@ NEAREST = 15
 #: Examples of the overall toxic share that every term is taken to have besides its own.
 PRIOR = 5
 #: Terms in most examples, whose weights are kept as a full matrix, and texts compared at once.
-FREQUENT, TEXTS = 4096, 64
+FREQUENT, TEXTS = 4096, 256
+#: Texts whose rare terms are added up at once, so that the sums stay in the processor's cache.
+FEW = 4
 #: Examples of a block, at least ``NEAREST``.
 BLOCK = 64
 #: Cosines that differ by less count as equal.
@@ -136,14 +138,10 @@ class ExampleIndex:
         dense = np.zeros((texts, len(self.frequent)), np.float32)
         often = place >= 0
         dense[text[often], place[often]] = entries[often]
-        text, term, entries = text[~often], term[~often], entries[~often]
-        count = self.first[term + 1] - self.first[term]
-        at = np.arange(count.sum()) + np.repeat(self.first[term] - np.cumsum(count) + count, count)
-        rest = np.bincount(np.repeat(text * (self.blocks * BLOCK), count) + self.examples[at],
-                           np.repeat(entries, count) * self.entries[at], np.prod(shape)).reshape(shape)
         out = np.zeros(shape, np.float32)
         if not self.blocks:
             return out.reshape(texts, 0)
+        rest = self._rare(text[~often], term[~often], entries[~often], texts).reshape(shape)
         bounds = dense @ self.most + rest.max(axis=2)
         floor = np.partition(rest.reshape(texts, -1), -NEAREST, axis=1)[:, -NEAREST, None]
         opened = bounds >= np.maximum(floor - 2 * ROUNDING, ROUNDING / 2)
@@ -152,6 +150,20 @@ class ExampleIndex:
             out[rows, block] = dense[rows] @ self.matrix[block] + rest[rows, block]
         return out.reshape(texts, -1)[:, : len(self.ids)]
 
+    def _rare(self, text: np.ndarray, term: np.ndarray, entries: np.ndarray, texts: int) -> np.ndarray:
+        """What rare terms add to each cosine, for a few texts at a time; ``text`` is in order."""
+        width = self.blocks * BLOCK
+        out = np.empty((texts, width), np.float32)
+        for begin in range(0, texts, FEW):
+            some = slice(*np.searchsorted(text, (begin, begin + FEW)))
+            rows = out[begin : begin + FEW]
+            low = self.first[term[some]]
+            count = self.first[term[some] + 1] - low
+            at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            rows[:] = np.bincount(np.repeat((text[some] - begin) * width, count) + self.examples[at],
+                                  np.repeat(entries[some], count) * self.entries[at], rows.size).reshape(rows.shape)
+        return out
+
     def nearest(self, similar: np.ndarray, k: int) -> np.ndarray:
         """The ``k`` examples of the largest cosine and all that tie with the last, best first."""
         floor = np.partition(similar, -k)[-k] if len(similar) > k else 0.0
