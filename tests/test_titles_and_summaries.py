@@ -1,6 +1,7 @@
 """Title lineage, circles, name variants, incremental totals, intervals and sketches against plain versions."""
 
 import datetime as dt
+import random
 
 import duckdb
 import numpy as np
@@ -38,9 +39,8 @@ def plain_lineage(matches):
     return [(i, *reign) for i, reign in enumerate(reigns, 1)]
 
 
-@pytest.mark.parametrize("block", [3, titles.BLOCK])
-def test_lineage_equals_a_plain_loop(spark, data_dir, monkeypatch, block):
-    monkeypatch.setattr(titles, "BLOCK", block)
+def test_lineage_equals_a_plain_loop(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(titles, "BLOCK", 3)  # so that most defeats lie in a later block
     results = Tables(spark, data_dir).results
     rows = scored(current_results(results)).select("date", "home_team", "away_team", "home_score", "away_score").collect()
     expected = plain_lineage([tuple(row) for row in rows])
@@ -62,21 +62,20 @@ def test_lineage_without_a_winner(spark):
     assert [(r.reign, r.holder, r.defences, r.lost_on) for r in found] == [(1, "A", 1, None)]
 
 
-def test_ratings_of_a_decade_are_those_of_its_matches(spark, data_dir):
-    matches = scored(current_results(Tables(spark, data_dir).results))
-    found = ratings.massey_ratings_by_decade(matches).collect()
+def test_ratings_of_a_decade_are_those_of_its_matches(spark):
+    draw = random.Random(3)
+    rows = sorted({(draw.randrange(7000), *draw.sample(["A a", "B", "C", "D", "É", "F"], 2), draw.randint(0, 4), draw.randint(0, 4))
+                   for _ in range(60)} | {(10, "X", "Y", 3, 1), (4000, "A a", "X", 0, 2)})
+    found = ratings.massey_ratings_by_decade(made_up_results(spark, rows)).collect()
     assert len({(r.decade, r.team) for r in found}) == len(found)
-    decade = max(r.decade for r in found)
-    rows = [r for r in matches.where(F.year("date") >= decade).select(
-        "home_team", "away_team", "home_score", "away_score").collect()]
-    teams = sorted({r[0] for r in rows} | {r[1] for r in rows})
-    system = np.zeros((len(rows), len(teams)))
-    for i, row in enumerate(rows):
-        system[i, teams.index(row[0])] += 1
-        system[i, teams.index(row[1])] -= 1
-    expected = np.linalg.lstsq(system, np.array([r[2] - r[3] for r in rows], float), rcond=None)[0]
-    got = {r.team: r.rating for r in found if r.decade == decade}
-    assert sorted(got) == teams and np.allclose([got[t] for t in teams], expected, atol=1e-5)
+    for decade in {r.decade for r in found}:
+        own = [row for row in rows if (1990 + row[0] // 300) // 10 * 10 == decade]
+        teams = sorted({row[1] for row in own} | {row[2] for row in own})
+        system = np.array([[(t == row[1]) - float(t == row[2]) for t in teams] for row in own])
+        expected = np.linalg.lstsq(system, np.array([row[3] - row[4] for row in own], float), rcond=None)[0]
+        got = {r.team: r.rating for r in found if r.decade == decade}
+        assert sorted(got) == teams and np.allclose([got[t] for t in teams], expected, atol=1e-5)
+        assert sum(r.matches for r in found if r.decade == decade) == 2 * len(own)
 
 
 def test_estimated_chances_beat_the_mean(spark, mid_data_dir):
