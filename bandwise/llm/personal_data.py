@@ -16,6 +16,7 @@ of vote patterns, of which there are at most ``len(KINDS) * 2 ** len(LABELERS)``
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -58,21 +59,65 @@ GAZETTEER = {
 CONTEXT = r"(?i)(?:mail|phone|tel|call|fax|mobile|card|visa|contact|address|[0-9@)]\S*)\W*$"
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, also where ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of counts, all before it combined (0 for the first).
+
+    Sums of 64 elements, and of 64 such sums, keep the work in proportion to the array.
+    """
+    def over(part: Column, start: Column, end: Column) -> Column:
+        return F.aggregate(F.slice(part, start + 1, end - start), F.lit(0), lambda a, b: combine(a, b))
+
+    def by_64(part: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.shiftright(F.size(part), 6)), lambda i: over(part, i * 64, i * 64 + 64))
+
+    def before(one: Column, many: Column, most: Column) -> Column:
+        def of(_: Column, i: Column) -> Column:
+            hundreds, thousands = F.shiftright(i, 6), F.shiftright(i, 12)
+            return combine(combine(over(most, F.lit(0), thousands), over(many, thousands * 64, hundreds)),
+                           over(one, hundreds * 64, i))
+        return F.transform(one, of)
+
+    return named(values, lambda one: named(by_64(one), lambda many: named(
+        by_64(many), lambda most: before(one, many, most))))
+
+
 def matches(text: Column, pattern: str, hint: str) -> Column:
-    """Array of ``start``, ``end`` (characters, end exclusive) and ``found`` of all matches."""
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("between"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    """Array of all matches in order: ``start``, ``end`` (characters, end exclusive), ``found`` and what is around.
+
+    ``before`` holds up to 24 characters, no further back than the match before; ``after`` holds one.
+    """
+    empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
+    nothing = F.lit("")
+
+    def spans(parts: Column) -> Column:
+        between, found = parts["between"], parts["found"]
+        sizes = F.transform(between, lambda b, i: F.length(b) + F.length(F.coalesce(F.get(found, i), nothing)))
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["between"])
-        end = start + F.coalesce(F.length(piece["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["found"].alias("found"))
-        return F.struct(end.alias("at"), F.when(piece["found"].isNull(), state["spans"])
-                        .otherwise(F.array_append(state["spans"], span)).alias("spans"))
+        def span(begin: Column, match: Column, i: Column) -> Column:
+            start = F.get(begin, i) + F.length(F.get(between, i))
+            before = F.concat(F.coalesce(F.get(found, i - 1), nothing), F.get(between, i))
+            after = F.concat(F.get(between, i + 1), F.coalesce(F.get(found, i + 1), nothing))
+            return F.struct(start.alias("start"), (start + F.length(match)).alias("end"), match.alias("found"),
+                            F.right(before, F.lit(24)).alias("before"), F.left(after, F.lit(1)).alias("after"))
 
-    walked = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(hint), walked).otherwise(empty)
+        return named(running(sizes, lambda a, b: a + b), lambda begin: F.transform(found, lambda m, i: span(begin, m, i)))
+
+    parts = F.struct(F.split(text, pattern, -1).alias("between"),
+                     F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    return F.when(text.rlike(hint), named(parts, spans)).otherwise(empty)
+
+
+def overlaps(spans: Column, span: Column) -> Column:
+    """Whether a span overlaps one of an array of disjoint spans in order, found by halving."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(30))])
+    begun = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.get(spans, n + step - 1)["start"] < span["end"], n + step).otherwise(n))
+    return F.coalesce(F.get(spans, begun - 1)["end"] > span["start"], F.lit(False))
 
 
 def digits(text: Column) -> Column:
@@ -98,11 +143,9 @@ def valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _votes(kind: str, text: Column, span: Column) -> list[Column]:
-    before = F.substring(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24)))
-    after = F.substring(text, span["end"] + 1, F.lit(1))
-    cast = [valid(kind, span["found"]), span["found"].rlike(GAZETTEER[kind]), before.rlike(CONTEXT),
-            ~before.rlike(r"[\p{L}\p{N}_=\"]$") & ~after.rlike(r"^[\p{L}\p{N}_=\"]")]
+def _votes(kind: str, span: Column) -> list[Column]:
+    cast = [valid(kind, span["found"]), span["found"].rlike(GAZETTEER[kind]), span["before"].rlike(CONTEXT),
+            ~span["before"].rlike(r"[\p{L}\p{N}_=\"]$") & ~span["after"].rlike(r"^[\p{L}\p{N}_=\"]")]
     return [F.coalesce(vote, F.lit(False)).cast("int").alias(name) for vote, name in zip(cast, LABELERS, strict=True)]
 
 
@@ -110,7 +153,7 @@ def scan(documents: DataFrame) -> DataFrame:
     """``id``, ``base`` (valid matches) and ``proposed`` (further spans with the labelers' votes), in one pass."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = documents.select("id", text.alias("text")).select(
-        "id", "text", *[matches(F.col("text"), PATTERNS[k], HINTS[k]).alias(k) for k in KINDS],
+        "id", *[matches(F.col("text"), PATTERNS[k], HINTS[k]).alias(k) for k in KINDS],
         *[matches(F.col("text"), PROPOSALS[k], PROPOSAL_HINTS[k]).alias(f"{k}_more") for k in KINDS])
 
     def kept(number: int, kind: str) -> Column:
@@ -119,13 +162,13 @@ def scan(documents: DataFrame) -> DataFrame:
 
     def voted(number: int, kind: str) -> Column:
         return F.transform(f"{kind}_more", lambda s: F.struct(
-            s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end"),
-            *_votes(kind, F.col("text"), s)))
+            s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end"), *_votes(kind, s)))
 
-    rows = rows.select("id", F.concat(*[kept(i, k) for i, k in enumerate(KINDS)]).alias("base"),
+    rows = rows.select("id", F.array(*[kept(i, k) for i, k in enumerate(KINDS)]).alias("kinds"),
                        F.concat(*[voted(i, k) for i, k in enumerate(KINDS)]).alias("proposed"))
-    new = F.filter("proposed", lambda p: ~F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"])))
-    return rows.select("id", F.sort_array("base").alias("base"), "proposed", new.alias("new"))
+    new = named(F.col("kinds"), lambda kinds: F.filter(
+        "proposed", lambda p: ~F.exists(kinds, lambda spans: overlaps(spans, p))))
+    return rows.select("id", F.sort_array(F.flatten("kinds")).alias("base"), "proposed", new.alias("new"))
 
 
 def labeler_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> list[float]:
@@ -198,7 +241,7 @@ def personal_spans(documents: DataFrame, *, id_column: str = "doc_id", text_colu
         return (odds > 0) & (span["format"] == 1)
 
     added = F.transform(F.filter("new", real), lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    return scanned.select(F.col("id").alias("doc_id"), "base", F.sort_array(F.array_union("base", added)).alias("spans"))
+    return scanned.select(F.col("id").alias("doc_id"), "base", F.sort_array(F.concat("base", added)).alias("spans"))
 
 
 def _written(spans: str) -> Column:
@@ -210,15 +253,20 @@ def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping ones as one, by the kind of the first."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        joined = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out"))
-        return F.when(span["start"] < state["at"], joined).otherwise(F.struct(
-            span["end"].alias("at"), F.concat(state["out"], kept, names[span["kind"]]).alias("out")))
+    def cut(wide: Column, start: Column, end: Column) -> Column:  # four bytes a character: no search for its place
+        return F.decode(F.substring(wide, start * 4 + 1, (end - start) * 4), "UTF-32")
+
+    def replaced(state: Column) -> Column:
+        wide, own, reach = state["wide"], state["spans"], state["reach"]
+        pieces = F.transform(own, lambda s, i: F.when(s["start"] < F.get(reach, i), "").otherwise(
+            F.concat(cut(wide, F.get(reach, i), s["start"]), names[s["kind"]])))
+        end = F.array_max(F.transform(own, lambda s: s["end"]))
+        rest = cut(wide, end, F.shiftright(F.octet_length(wide), 2))
+        return F.concat(F.array_join(pieces, ""), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, lambda s: F.concat(
-        s["out"], F.substring(text, s["at"] + 1, F.length(text))))).otherwise(text)
+    state = F.struct(F.encode(text, "UTF-32").alias("wide"), spans.alias("spans"),
+                     running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("reach"))
+    return F.when(F.size(spans) > 0, named(state, replaced)).otherwise(text)
 
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
