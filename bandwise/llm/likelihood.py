@@ -30,8 +30,8 @@ from bandwise.llm.language import fold
 from bandwise.llm.tables import column_names, read_table, saved, spread
 from bandwise.llm.words import CHUNK_BYTES, SPACED, chunks, prefix_hashes, span_hashes, word_hashes
 
-#: Longest piece and longest stretch of a word that are one lattice; longer words are several.
-LONGEST_PIECE, STRETCH = 16, 64
+#: Longest piece, and the bytes of a word whose lattice is held at once.
+LONGEST_PIECE, STRETCH = 16, 4096
 #: Most frequent words that every task holds (20 bytes each).
 FREQUENT = 400_000
 
@@ -90,30 +90,47 @@ class Lattice:
         begin = start - offsets[word]
         node = start + word  # each word has one node more than bytes
         score = self.scores[piece]
-        forward = self._pass(node, node + length, begin + length, score, offsets[:-1] + np.arange(len(offsets) - 1),
-                             len(data) + len(offsets))
+        nodes = np.full(len(data) + len(offsets), -np.inf)
+        forward, backward = nodes.copy(), nodes
+        forward[offsets[:-1] + np.arange(len(offsets) - 1)] = 0.0
+        self._pass(node, node + length, begin + length, score, forward)
         last = offsets[1:] + np.arange(len(offsets) - 1)
         total = forward[last]
         if weights is None:
             return total
-        backward = self._pass(node + length, node, np.diff(offsets)[word] - begin, score, last,
-                              len(data) + len(offsets))
+        backward[last] = 0.0
+        self._pass(node + length, node, np.diff(offsets)[word] - begin, score, backward)
         share = np.exp(forward[node] + score + backward[node + length] - total[word]) * weights[word]
         return total, np.bincount(piece, share, len(self.scores))
 
+    def long_sum(self, word: bytes) -> float:
+        """Log probability of a word of any length: what reaches the end of a stretch carries on into the next."""
+        data = np.frombuffer(word, np.uint8)
+        carried = np.full(LONGEST_PIECE, -np.inf)
+        carried[0] = 0.0
+        for at in range(0, len(data), STRETCH):
+            size = min(STRETCH, len(data) - at)
+            part = data[at : at + size + LONGEST_PIECE - 1]  # a piece may end in the next stretch
+            start, length, piece = self.arcs(part, np.array([0, len(part)]))
+            own = start < size
+            start, end = start[own], (start + length)[own]
+            reach = np.append(carried, np.full(size, -np.inf))
+            self._pass(start, end, end, self.scores[piece[own]], reach)
+            carried = reach[size:]
+        return float(carried[0])
+
     @staticmethod
-    def _pass(source, target, step, score, first, nodes) -> np.ndarray:
-        """Log sum over all paths from the first nodes; arcs into a node have equal ``step``."""
-        reach = np.full(nodes, -np.inf)
-        reach[first] = 0.0
+    def _pass(source, target, step, score, reach) -> None:
+        """Add to ``reach`` the log sums over all paths from what it holds; arcs into a node have equal ``step``."""
         order = np.lexsort((target, step))
         source, target, step, score = source[order], target[order], step[order], score[order]
         bounds = np.searchsorted(step, np.arange(1, step.max(initial=0) + 2))
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if a < b:
                 groups = np.flatnonzero(np.append(True, np.diff(target[a:b]) != 0))
-                reach[target[a:b][groups]] = np.logaddexp.reduceat(reach[source[a:b]] + score[a:b], groups)
-        return reach
+                into = target[a:b][groups]
+                paths = np.logaddexp.reduceat(reach[source[a:b]] + score[a:b], groups)
+                reach[into] = np.logaddexp(reach[into], paths)
 
 
 def _stretches(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,8 +192,11 @@ def _score_words(lattice, smoothing: Smoothing):
         model: Lattice = lattice.value
         for batch in batches:
             for part in chunks(batch, "word", CHUNK_BYTES // 4):
-                data, offsets, of = _stretches(part["word"].to_pylist())
-                spelled = np.bincount(of, model.sums(data, offsets), part.num_rows)
+                words = part["word"].to_pylist()
+                data, offsets, of = _stretches([w if len(w) < STRETCH else b"" for w in words])
+                spelled = model.sums(data, offsets)
+                for i in (i for i, w in enumerate(words) if len(w) >= STRETCH):
+                    spelled[i] = model.long_sum(b" " + words[i])
                 count = part["n"].to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [part["hash"], part["n"], pa.array(smoothing.log10(count, spelled))], ["hash", "n", "score"])
@@ -228,7 +248,10 @@ def text_likelihood(documents: DataFrame, learn: Column, vocabulary_path: str, *
                     text_column: str = "text", rounds: int = 2) -> DataFrame:
     """Score every text by a model learnt from the rows where ``learn`` holds.
 
-    Returns per row: ``doc_id``, ``n_tokens`` (words and one end),
+    A token's probability sums over all segmentations of its word, where a
+    word seen in training is one more piece, as probable as its discounted count.
+
+    Returns per id (repeated ids are scored as one text): ``doc_id``, ``n_tokens`` (words and one end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability by add-one token counts) and ``score`` (log10
     probability by the lattice model). A null text counts as empty: only its
