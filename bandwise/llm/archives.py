@@ -15,7 +15,8 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -30,6 +31,8 @@ from bandwise.session import fresh_shared_path
 END = b"\r\n\r\n"
 #: Payloads shorter than this are stored every time.
 LEAST_REVISIT = 1000
+#: Bytes of payloads that a task holds before it passes them on.
+PORTION = 8 << 20
 
 
 def page_records(pages: DataFrame, least_revisit: int = LEAST_REVISIT) -> DataFrame:
@@ -66,10 +69,10 @@ def write_archives(records: DataFrame, folder: str) -> None:
     records.write.option("lineSep", END.decode()).option("compression", "gzip").text(folder)
 
 
-def split_records(stretches: Iterator[bytes]) -> Iterator[bytes]:
+def split_records(stretches: Iterator[bytes]) -> Generator[bytes, None, bytes]:
     """Whole records from the stretches between blank lines, by the length that each record states.
 
-    A record cut off at the end of the input is left out.
+    A record cut off at the end of the input is not among them; the generator returns what there is of it.
     """
     buffer, needed = bytearray(), 0
     for stretch in stretches:
@@ -87,6 +90,7 @@ def split_records(stretches: Iterator[bytes]) -> Iterator[bytes]:
             yield bytes(buffer[:needed])
             del buffer[:needed]
             needed = 0
+    return bytes(buffer)
 
 
 def parse_headers(data: bytes) -> tuple[dict[str, str], bytes]:
@@ -106,6 +110,21 @@ def page_number(name: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
+def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bool]]:
+    """Records of each file and whether they are whole: one cut off does not reach into the next file."""
+    rows = (row for batch in batches for row in zip(
+        batch["source"].to_pylist(), batch["value"].to_pylist(), strict=True))
+    for _, own in groupby(rows, key=lambda row: row[0]):
+        records = split_records(value or b"" for _, value in own)
+        while True:
+            try:
+                yield next(records), True
+            except StopIteration as end:
+                if end.value:
+                    yield end.value, False
+                break
+
+
 def _normalise(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = open_uri(folder)
@@ -115,14 +134,17 @@ def _normalise(folder: str):
         name = f"part-{context.partitionId():05d}-{context.taskAttemptId()}.warc.gz"
         offset, rows = 0, []
         with files.open_output_stream(f"{base}/{name}", compression=None) as out:
-            for data in split_records(value or b"" for batch in batches for value in batch["value"].to_pylist()):
+            for data, whole in _file_records(batches):
+                record = parse_headers(data)[0].get("warc-record-id")
+                if not whole:
+                    rows.append((None, None, len(data), record))
+                    continue
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
                 member = packer.compress(data + END) + packer.flush()
                 out.write(member)
-                rows.append((f"{folder}/{name}", offset, len(member),
-                             parse_headers(data)[0].get("warc-record-id")))
+                rows.append((f"{folder}/{name}", offset, len(member), record))
                 offset += len(member)
-                if len(rows) == 10_000:
+                if len(rows) >= 10_000:
                     yield _index_rows(rows)
                     rows = []
         yield _index_rows(rows)
@@ -140,42 +162,58 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     """Rewrite gzip archives so that each record is a member of its own; returns the index.
 
     The index is written to ``target/index``: ``file``, ``offset`` and ``length``
-    of each member, and the ``record`` id.
+    of each member, and the ``record`` id. A record cut off at the end of its
+    file is not rewritten: its row has no ``file``, and the length of what is left.
     """
-    stretches = spark.read.option("lineSep", END.decode()).text(source).select(F.col("value").cast("binary").alias("value"))
+    stretches = spark.read.option("lineSep", END.decode()).text(source) \
+        .select(F.xxhash64("_metadata.file_path").alias("source"), F.col("value").cast("binary").alias("value"))
     stretches.mapInArrow(_normalise(f"{target}/records"), "file string, offset long, length long, record string") \
         .write.parquet(f"{target}/index")
     return spark.read.parquet(f"{target}/index")
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    name, file = None, None
-    for batch in batches:
-        rows = []
-        for path, offset, length in zip(*[batch[c].to_pylist() for c in ("file", "offset", "length")], strict=True):
-            if path != name:
-                files, at = open_uri(path)
-                name, file = path, files.open_input_file(at)
-            data = zlib.decompress(file.read_at(length, offset), 31)
-            headers, block = parse_headers(data[: -len(END)])
-            http, payload = parse_headers(block)
-            again = headers.get("warc-type") == "revisit"
-            digest = headers["warc-payload-digest"].removeprefix("sha1:") if again else hashlib.sha1(payload).hexdigest()
-            rows.append((page_number(headers.get("warc-record-id")), headers.get("warc-target-uri"),
-                         int(http["content-length"]) if again else len(payload), digest, headers.get("warc-type"),
-                         page_number(headers.get("warc-refers-to")), None if again else payload))
-        types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
-        columns = list(zip(*rows, strict=True)) or [[]] * len(types)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-            ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
-
-
-def read_records(index: DataFrame) -> DataFrame:
-    """Page records at the places an index names, each read by itself; revisits have no payload."""
-    return index.select("file", "offset", "length").mapInArrow(
-        _read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
-               "refers_to long, payload binary")
+def _payload_rows(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+    columns = list(zip(*rows, strict=True)) or [[]] * len(types)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+        ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
+
+
+def _read(payloads: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, file = None, None
+        for batch in batches:
+            rows, held = [], 0
+            for path, offset, length in zip(*[batch[c].to_pylist() for c in ("file", "offset", "length")], strict=True):
+                if path != name:
+                    files, at = open_uri(path)
+                    name, file = path, files.open_input_file(at)
+                data = zlib.decompress(file.read_at(length, offset), 31)
+                headers, block = parse_headers(data[: -len(END)])
+                http, payload = parse_headers(block)
+                again = headers.get("warc-type") == "revisit"
+                digest = headers["warc-payload-digest"].removeprefix("sha1:") if again else hashlib.sha1(payload).hexdigest()
+                kept = payload if payloads and not again else None
+                rows.append((page_number(headers.get("warc-record-id")), headers.get("warc-target-uri"),
+                             int(http["content-length"]) if again else len(payload), digest, headers.get("warc-type"),
+                             page_number(headers.get("warc-refers-to")), kept))
+                held += len(kept or b"")
+                if held >= PORTION:
+                    yield _payload_rows(rows)
+                    rows, held = [], 0
+            yield _payload_rows(rows)
+    return run
+
+
+def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
+    """Page records at the places an index names, each read by itself.
+
+    Revisits have no payload, nor has any record without ``payloads``.
+    """
+    return index.where("file is not null").select("file", "offset", "length").mapInArrow(
+        _read(payloads), "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
+                         "refers_to long, payload binary")
 
 
 def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,4 +221,4 @@ def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_shared_path(spark, "archives")
     write_archives(page_records(read_table(spark, data_dir, "pages")), f"{folder}/streams")
     index = normalise_archives(spark, f"{folder}/streams", f"{folder}/seekable")
-    return read_records(index).drop("payload", "url")
+    return read_records(index, payloads=False).drop("payload", "url")
