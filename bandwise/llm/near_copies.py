@@ -15,8 +15,8 @@ components, of which one document stays.
    what sets a document apart from the centre of its star.
 4. Two documents of one star may be similar to each other although one is not
    similar to the centre. Their differences from the centre give the exact
-   similarity of both, so these are compared too, in blocks of bounded size,
-   and only the links found leave a task.
+   similarity of both, so each document not linked with the centre is compared
+   with the others, in blocks of bounded size. Only the links found leave a task.
 """
 
 from __future__ import annotations
@@ -123,54 +123,68 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def common_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Matrix of the intersection sizes of all pairs of sets."""
+def common_counts(asked: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """Matrix of the intersection sizes of each set asked about with each of the others."""
+    sets = asked + others
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     often = np.bincount(column, minlength=len(values))[column] > 1  # a value of one set is common to none
     row, column = row[often], column[often]
-    total = np.zeros((len(sets), len(sets)), np.float32)
+    total = np.zeros((len(asked), len(others)), np.float32)
     start, width = 0, 2048
     while start < len(column):  # some columns at a time, so that memory does not grow with the vocabulary
         end = np.searchsorted(column, column[start] + width)
         block = np.zeros((len(sets), width), np.float32)
         block[row[start:end], column[start:end] - column[start]] = 1
-        total += block @ block.T
+        total += block[: len(asked)] @ block[len(asked) :].T
         start = end
-    np.fill_diagonal(total, [len(s) for s in sets])
     return total
 
 
 def _block_links(percent: int):
     def run(members: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.asarray(x, np.int64) for x in members["apart"]]
-        apart, size = np.array([len(s) for s in sets]), members["size"].to_numpy()
-        ids = members["id"].to_numpy()
-        different = apart[:, None] + apart[None, :] - 2 * common_counts(sets)
-        shared = (size[:, None] + size[None, :] - different) / 2
-        linked = _enough(shared, size[:, None] + size[None, :] - shared, percent)
-        label, before = ids, None
-        while before is None or (label != before).any():  # smallest id within reach
-            before = label
-            label = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1))
-        return pd.DataFrame({"a": ids, "b": label})[label != ids]
+        asked, others = members[members["asks"]], members[~members["asks"]]
+        if asked.empty or others.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        sets = [[np.asarray(x, np.int64) for x in side["apart"]] for side in (asked, others)]
+        apart = [np.array([len(s) for s in side]) for side in sets]
+        size = [side["size"].to_numpy() for side in (asked, others)]
+        different = apart[0][:, None] + apart[1][None, :] - 2 * common_counts(*sets)
+        both = size[0][:, None] + size[1][None, :]
+        shared = (both - different) / 2
+        linked = _enough(shared, both - shared, percent)
+        ids = [side["id"].to_numpy() for side in (asked, others)]
+        far, (left, right), before = np.iinfo(np.int64).max, ids, None
+        while before is None or (left != before).any():  # smallest id within reach
+            before = left
+            right = np.minimum(right, np.where(linked, left[:, None], far).min(axis=0))
+            left = np.minimum(left, np.where(linked, right[None, :], far).min(axis=1))
+        found = pd.DataFrame({"a": np.concatenate(ids), "b": np.concatenate([left, right])})
+        return found[found["a"] != found["b"]].drop_duplicates()
     return run
 
 
 def _star_links(stars: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of a star of which at least one is not linked with its centre."""
-    open_stars = stars.groupBy("centre").agg(
-        F.count("*").alias("members"), F.bool_and("linked").alias("closed")).where("members > 1 and not closed")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = stars.join(spread(open_stars), "centre").withColumn("blocks", blocks) \
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
-    return dealt.withColumn("other", other) \
-        .groupBy("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")) \
-        .applyInPandas(_block_links(percent), "a long, b long")
+    """Links of the documents that are not linked with the centre of their star with its other documents.
+
+    Linked ones reach each other through the centre, so they are not compared with each other.
+    """
+    open_stars = saved(stars.groupBy("centre").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members"),
+        F.ceil(F.count_if(~F.col("linked")) / BLOCK).cast("int").alias("turns"))
+        .where("members > 1 and turns > 0").drop("members"))
+
+    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64("id"), own).cast("int")) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))) \
+            .select("centre", "turns", "blocks", F.lit(asks).alias("asks"), "id", "size", "apart")
+
+    rows = stars.join(broadcast_if_small(open_stars), "centre")
+    return dealt(rows.where("not linked"), "turns", "blocks", True) \
+        .union(dealt(rows, "blocks", "turns", False)) \
+        .groupBy("centre", "turns", "blocks").applyInPandas(_block_links(percent), "a long, b long")
 
 
 def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80, *, id_column: str = "doc_id",
