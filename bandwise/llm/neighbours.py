@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from bandwise.llm.tables import column_names, read_table, saved
 
-#: Rows that the centres are fitted to, and the most lists; every row is indexed.
-SAMPLE, MOST_LISTS = 8192, 256
+#: Rows that the centres are fitted to, at least two for each; every row is indexed.
+SAMPLE = 8192
 #: Vectors per list aimed at, and the most vectors or queries of a list in one task.
 LIST_ROWS, BLOCK = 8192, 8192
 #: Dimensions added between tests, and how cautious a test is (larger: fewer wrong drops).
@@ -45,8 +45,11 @@ class Space(NamedTuple):
         return np.column_stack([vectors, extra]) @ self.rotation
 
     def nearest_lists(self, placed: np.ndarray, count: int) -> np.ndarray:
-        far = (self.centres**2).sum(axis=1) - 2 * placed @ self.centres.T
-        return np.argsort(far, axis=1, kind="stable")[:, :count]
+        lengths, found = (self.centres**2).sum(axis=1), [np.zeros((0, count), np.int64)]
+        for i in range(0, len(placed), 1024):
+            far = lengths - 2 * placed[i : i + 1024] @ self.centres.T
+            found.append(far.argmin(axis=1)[:, None] if count == 1 else np.argsort(far, axis=1, kind="stable")[:, :count])
+        return np.concatenate(found)
 
 
 def fit_space(sample: np.ndarray, longest: float, lists: int) -> Space:
@@ -119,10 +122,16 @@ def scan_list(queries: np.ndarray, placed: np.ndarray, wanted: int) -> list[np.n
     return [rows[own] for own in alive]
 
 
+def _once(rows: pa.Table) -> pa.Table:
+    """The rows without those that repeat an id."""
+    return rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])
+
+
 def _search(space, wanted: int):
     def run(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if candidates.num_rows and queries.num_rows:
+            candidates, queries = _once(candidates), _once(queries)
             ids, vectors = candidates["id"].to_numpy(), _vectors(candidates["vector"])
             placed, asked = space.value.place(vectors), _vectors(queries["vector"])
             at = space.value.place(asked, True)
@@ -148,7 +157,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, wanted: int = 20, re
     smaller id. Each query looks at as many lists as ``recall`` takes on a
     sample. Vectors that are null,
     zero, or hold null or non-finite components take no part, nor do those of
-    another length than most.
+    another length than most. A row delivered several times counts once.
     """
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
 
@@ -167,7 +176,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, wanted: int = 20, re
     whole = F.size("vector") == sizes["size"]
     rows = rows.where(whole)
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
-    lists = max(1, min(MOST_LISTS, sizes["n"] // LIST_ROWS))
+    lists = max(1, min(len(sample) // 2, sizes["n"] // LIST_ROWS))
     sample = np.stack(sample)
     fitted = fit_space(sample, sizes["longest"], lists)
     probes = probes_for(fitted, sample, wanted, recall)
