@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwise.llm.tables import column_names, read_table
+from bandwise.llm.tables import column_names, read_table, saved
 from bandwise.llm.words import ALPHANUMERIC, chunks, mix, run_hashes, word_hashes
 
 #: Words in a fingerprint.
@@ -124,7 +124,7 @@ class Items:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _compare(items, first: bool):
+def _compare(items, first: bool, last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: Items = items.value
         for batch in batches:
@@ -148,8 +148,9 @@ def _compare(items, first: bool):
                         own_names |= set(earlier[1][i])
                     spans.append(merge_spans(own))
                     names.append(sorted(own_names))
+                text_left = pa.nulls(part.num_rows, pa.string()) if last else part["text"]
                 yield pa.RecordBatch.from_arrays([
-                    part["id"], part["text"], pa.array(np.diff(words.first), pa.int64()),
+                    part["id"], text_left, pa.array(np.diff(words.first), pa.int64()),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                     pa.array(names, pa.list_(pa.string()))], ["id", "text", "n_words", "spans", "items"])
     return run
@@ -190,7 +191,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int =
     for i in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i).orderBy("text").collect()
         block = Items([r["names"] for r in rows], [r["text"] for r in rows], window)
-        out = out.mapInArrow(_compare(docs.sparkSession.sparkContext.broadcast(block), i == 0),
+        out = saved(out) if i else out  # one block at a time in memory
+        out = out.mapInArrow(_compare(docs.sparkSession.sparkContext.broadcast(block), i == 0, i == blocks - 1),
                              "id long, text string, n_words long, spans array<struct<start:long,end:long>>, "
                              "items array<string>")
     return out.select(F.col("id").alias("doc_id"), "n_words", "spans", "items")
