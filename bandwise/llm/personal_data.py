@@ -77,9 +77,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def before(one: Column, many: Column, most: Column) -> Column:
         def of(_: Column, i: Column) -> Column:
-            hundreds, thousands = F.shiftright(i, 6), F.shiftright(i, 12)
-            return combine(combine(over(most, F.lit(0), thousands), over(many, thousands * 64, hundreds)),
-                           over(one, hundreds * 64, i))
+            block, group = F.shiftright(i, 6), F.shiftright(i, 12)
+            return combine(combine(over(most, F.lit(0), group), over(many, group * 64, block)),
+                           over(one, block * 64, i))
         return F.transform(one, of)
 
     return named(values, lambda one: named(by_64(one), lambda many: named(

@@ -1,9 +1,11 @@
 """Vectors, web archives and URL lists, on small rows made up for these tests."""
 
 import datetime as dt
+import gzip
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 
 from bandwise.llm import archives, neighbours, url_rules
 from bandwise.session import fresh_shared_path
@@ -29,6 +31,25 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_many_lists_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 120)
+    random_state = np.random.default_rng(5)
+    middles = random_state.normal(size=(30, 16)) * 3
+    vectors = middles[random_state.integers(0, 30, 3600)] + random_state.normal(size=(3600, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_vectors(table, table.where("vec_id % 40 = 0"), 10).collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    hits = 0
+    for query, ids in found.items():
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert len(ids) == len(set(ids)) == 10
+        hits += len(set(ids) & set(np.argsort(-scores)[:10].tolist()))
+    assert len(found) == 90 and hits >= 0.9 * 900
+
+
 def test_archives_are_an_exact_round_trip(spark):
     bodies = ["x" * 2000, "x" * 2000, None, "", "é\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n", "y" * 999, "y" * 999]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://h/{i} ", b) for i, b in enumerate(bodies)],
@@ -66,3 +87,24 @@ def test_url_lists_hold_as_of_the_fetch(spark):
     found = {r["page_id"]: r["blocked"] for r in url_rules.apply_url_lists(table, entries).collect()}
     assert found == {i: blocked for i, (_, _, blocked) in enumerate(captures)} | {99: False}
     assert url_rules.apply_url_lists(table.limit(0), entries).count() == 0
+
+
+def test_records_cut_off_are_listed_and_harm_no_other_file(spark, tmp_path):
+    def record(name, size, body):
+        return f"WARC/1.1\r\nWARC-Record-ID: {name}\r\nContent-Length: {size}\r\n\r\n{body}\r\n\r\n".encode()
+    for name, data in {"a": record("<1>", 3, "abc") + record("<2>", 900, "x" * 50), "b": record("<3>", 2, "ok")}.items():
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(data))
+    index = archives.normalise_archives(spark, str(tmp_path), fresh_shared_path(spark, "archives"))
+    assert {(r["record"], r["file"] is not None) for r in index.collect()} == {("<1>", True), ("<2>", False), ("<3>", True)}
+
+
+def test_payloads_are_passed_on_in_portions(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, None, str(i) * 3000) for i in range(10)], "page_id long, url string, html string")
+    folder = fresh_shared_path(spark, "archives")
+    archives.write_archives(archives.page_records(pages.coalesce(1)), f"{folder}/a")
+    index = archives.normalise_archives(spark, f"{folder}/a", f"{folder}/b").toPandas()
+    monkeypatch.setattr(archives, "PORTION", 5000)
+    sizes = [b.num_rows for b in archives._read(True)(iter([pa.RecordBatch.from_pandas(index)]))]
+    assert sizes == [2] * 5 + [0]
+    assert archives.read_records(archives.normalise_archives(spark, f"{folder}/a", f"{folder}/c"), payloads=False) \
+        .where("payload is null").count() == 10
