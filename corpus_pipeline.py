@@ -25,6 +25,8 @@ PASSAGE = 10
 REMEMBERED = 150_000
 #: A word as benchmark passages count them: ASCII letters, digits and any character beyond ASCII.
 WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
+#: Most spans of personal data that are sent to every executor.
+BROADCAST_SPANS = 500_000
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,10 +71,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind."""
-    spans = saved(personal_spans(docs).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"]))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("spans")))
-    return docs.join(broadcast_if_small(spans), "doc_id", "left").withColumn("text", text) \
+    """Replace personal data by its kind, in documents without an id too: spans are found again by their text."""
+    digest = F.sha1("text")
+    found = personal_spans(docs.select(digest.alias("digest"), "text"), id_column="digest")
+    spans = saved(found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_digest"), F.col("spans").alias("_spans"))
+                  .dropDuplicates(["_digest"]))
+    if (spans.agg(F.sum(F.size("_spans"))).first()[0] or 0) <= BROADCAST_SPANS:
+        spans = F.broadcast(spans)
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans")))
+    return docs.join(spans, digest == F.col("_digest"), "left").withColumn("text", text) \
         .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
