@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwise.plans.football import MATCH_KEY, appearances, current_results, points_expr, scored
+from bandwise.plans.scorers import lead_steps
 from bandwise.session import ensure_checkpoint_dir
 from bandwise.sources.tables import Tables
 
@@ -116,6 +117,75 @@ def match_outcome_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_outcome_model(Tables(spark, data_dir).results)
 
 
+# ------------------------------------------------------------ in-play odds
+
+# Leads beyond this count as this.
+LARGEST_LEAD = 3
+# Matches without a goal difference given to every side.
+STRENGTH_PRIOR_MATCHES = 5.0
+
+
+def known_strength(matches: DataFrame, known_until: str) -> DataFrame:
+    """Goal difference per match of each side before each of its match days.
+
+    Only matches before ``known_until`` count, so the strength of a side stands
+    still from then on. Sums per day keep the window within the calendar.
+    """
+    known = _date_before(known_until)
+    per_day = appearances(matches).groupBy("team", "date").agg(
+        F.count_if(known).alias("n"),
+        F.sum(F.when(known, F.col("goals_for") - F.col("goals_against")).otherwise(0)).alias("difference"))
+    before = Window.partitionBy("team").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
+    total = {c: F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("n", "difference")}
+    return per_day.select("team", "date", (total["difference"] / (total["n"] + STRENGTH_PRIOR_MATCHES)).alias("strength"))
+
+
+def in_play_features() -> list[Column]:
+    """Each lead with its own course over the time left, and what the sides' strength and the venue add."""
+    left = F.greatest(F.lit(90) - F.col("minute"), F.lit(0)) / F.lit(90.0)
+    lead = F.greatest(F.least("lead", F.lit(LARGEST_LEAD)), F.lit(-LARGEST_LEAD))
+    at_home = F.when(F.col("neutral"), 0.0).otherwise(1.0)
+    parts = [F.when(lead == n, 1.0).otherwise(0.0) for n in range(-LARGEST_LEAD, LARGEST_LEAD + 1)]
+    return [part * time for part in parts for time in (F.lit(1.0), left, F.sqrt(left))] \
+        + [F.col("advantage") * left, F.col("advantage") * F.sqrt(left), at_home * left]
+
+
+def in_play_odds(goals: DataFrame, results: DataFrame, predict_from: str = PREDICT_FROM) -> DataFrame:
+    """Home win, draw and away win probabilities at kick-off and after every minute with a goal record.
+
+    Covers matches from ``predict_from`` on whose recorded goals add up to the
+    score. Learnt by multinomial logistic regression from such matches before
+    that date, which have to include all three outcomes; nothing later is used
+    but the match's own goals so far.
+    """
+    ensure_checkpoint_dir(results.sparkSession)
+    strength = known_strength(scored(current_results(results)), predict_from)
+    stands = F.array_compact(F.array(
+        F.when(F.col("first"), F.struct(F.lit(0).alias("minute"), F.lit(0).alias("lead"))),
+        F.when(F.col("minute").isNotNull(), F.struct("minute", F.col("lead").cast("int").alias("lead")))))
+    margin = F.col("home_score") - F.col("away_score")
+    states = lead_steps(goals, results).select(
+        *MATCH_KEY, "neutral", F.when(margin > 0, 0.0).when(margin == 0, 1.0).otherwise(2.0).alias("label"),
+        F.inline(stands))
+    data = states.join(strength.toDF("home_team", "date", "home_strength"), ["home_team", "date"]) \
+        .join(strength.toDF("away_team", "date", "away_strength"), ["away_team", "date"]) \
+        .withColumn("advantage", F.col("home_strength") - F.col("away_strength")) \
+        .select(*MATCH_KEY, "minute", "lead", "label", array_to_vector(F.array(*in_play_features())).alias("features")) \
+        .checkpoint(eager=True)
+    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=MAX_ITERATIONS).fit(
+        data.where(_date_before(predict_from)))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the in-play model did not converge in {MAX_ITERATIONS} iterations")
+    probs = vector_to_array("probability")
+    return model.transform(data.where(~_date_before(predict_from))).select(
+        *MATCH_KEY, "minute", "lead", probs[0].alias("p_home"), probs[1].alias("p_draw"), probs[2].alias("p_away"))
+
+
+def in_play_odds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return in_play_odds(t.goals, t.results)
+
+
 # ----------------------------------------------------------- goal rates
 
 FIT_FROM, FIT_UNTIL = "1990-01-01", "2016-01-01"

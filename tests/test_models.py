@@ -1,6 +1,7 @@
 import math
 
 from bandwise.plans import models
+from bandwise.plans.football import GOAL_RECORDS_SQL, SCORED_RESULTS_SQL
 from tests.helpers import duck_rows
 
 SCORED = """
@@ -42,6 +43,34 @@ def test_outcome_model_beats_base_rates(spark, data_dir):
     assert loss / len(later) < base / len(later)
 
 
+IN_PLAY = "WITH" + SCORED_RESULTS_SQL + "," + GOAL_RECORDS_SQL + """,
+r AS (SELECT date, home_team, away_team, minute,
+             CASE WHEN team = home_team THEN coalesce(goals, 0) ELSE 0 END AS h,
+             CASE WHEN team = away_team THEN coalesce(goals, 0) ELSE 0 END AS a
+      FROM goal_records WHERE minute BETWEEN 1 AND 120),
+ok AS (SELECT s.date, s.home_team, s.away_team, s.home_score, s.away_score
+       FROM scored_results s LEFT JOIN r USING (date, home_team, away_team) GROUP BY ALL
+       HAVING coalesce(sum(r.h), 0) = s.home_score AND coalesce(sum(r.a), 0) = s.away_score),
+m AS (SELECT date, home_team, away_team, 0 AS minute FROM ok
+      UNION SELECT date, home_team, away_team, minute FROM r SEMI JOIN ok USING (date, home_team, away_team))
+SELECT m.date, m.home_team, m.away_team, m.minute, CAST(coalesce(sum(r.h - r.a), 0) AS INTEGER) AS lead,
+       ok.home_score, ok.away_score
+FROM m JOIN ok USING (date, home_team, away_team)
+LEFT JOIN r ON r.date = m.date AND r.home_team = m.home_team AND r.away_team = m.away_team AND r.minute <= m.minute
+WHERE m.date >= DATE '2016-01-01' GROUP BY ALL"""
+
+
+def test_in_play_odds_follow_the_goals(spark, data_dir):
+    train, _ = _scored(data_dir)
+    freq = [sum(_outcome(r[3], r[4]) == k for r in train) / len(train) for k in range(3)]
+    expected = {r[:5]: _outcome(r[5], r[6]) for r in duck_rows(data_dir, IN_PLAY)[0]}
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in models.in_play_odds_job(spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    assert all(min(p) >= 0 and abs(sum(p) - 1) < 1e-6 for p in got.values())
+    loss = -sum(math.log(max(got[state][outcome], 1e-15)) for state, outcome in expected.items())
+    assert loss <= -0.8 * sum(math.log(freq[outcome]) for outcome in expected.values())
+
+
 def _deviance(y, mu):
     return 2 * ((y * math.log(y / mu) if y > 0 else 0.0) - (y - mu))
 
