@@ -271,7 +271,9 @@ def masked(text: Column, spans: Column) -> Column:
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the fixed patterns' spans, and all spans."""
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
-              for i, k in enumerate(KINDS)]
+    def count(number: int, kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(i, k) for i, k in enumerate(KINDS)]
     return personal_spans(read_table(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(_written("base"), 256).alias("base_sha256"), _written("spans").alias("spans"))

@@ -38,6 +38,14 @@ def test_fixed_patterns_match_plain_regular_expressions(spark):
         assert [tuple(s) for s in row["base"]] == plain_spans(texts[row["doc_id"]]), texts[row["doc_id"]]
 
 
+def test_counts_of_each_kind(spark, tmp_path):
+    texts = ["4918187128635271", "10.0.0.1 and 10.0.0.2", "a.b@c.org, +49 30 12345678, d@e.org", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data.personal_data_job(spark, str(tmp_path)).select("doc_id", *[f"n_{k}" for k in personal_data.KINDS])
+    assert sorted(map(tuple, rows.collect())) == [
+        (0, 0, 0, 1, 0), (1, 0, 2, 0, 0), (2, 2, 0, 0, 1), (3, 0, 0, 0, 0), (4, 0, 0, 0, 0)]
+
+
 def test_the_classifier_adds_what_the_fixed_patterns_reject(spark):
     texts = [f"call +1 (578) 555-64{i:02} 4918187128635271 now" for i in range(40)] + ["mail a.b@c.org or 10.0.0.1"] * 40
     rows = personal_data.personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
