@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandwise.operators.ids import sequential_ids
 from bandwise.operators.sizing import broadcast_if_small
 from bandwise.session import ensure_checkpoint_dir
 from bandwise.sources.tables import Tables
@@ -24,28 +25,42 @@ def name_parts(goals: DataFrame) -> DataFrame:
 def scorer_name_variants(goals: DataFrame, percent: int = 50) -> DataFrame:
     """Pairs of names that share ``percent`` of the letter triples found in either.
 
-    Names so similar have a triple in common among the first few of each, in
-    any order that both follow. With the rarest triples first, few names meet.
-    Every pair that meets is compared on all its triples.
+    Triples are numbered from the rarest on. The first two that such names have
+    in common are among the first few of each, so names meet at pairs of triples,
+    or at one triple if they may share no more. Two names are compared on all
+    their triples where they meet: those that only meet are never stored, and
+    none has to be removed as a repeat.
     """
     ensure_checkpoint_dir(goals.sparkSession)
     names = name_parts(goals).checkpoint()
-    single = names.select("name", F.size("parts").alias("n"), F.explode("parts").alias("part"))
-    often = single.groupBy("part").agg(F.count("*").alias("names"))
-    rarest = F.array_sort(F.collect_list(F.struct("names", "part")))
-    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    first = single.join(broadcast_if_small(often), "part").groupBy("name", "n").agg(rarest.alias("ordered")) \
-        .select("name", "n", F.explode(F.slice("ordered", F.lit(1), needed.cast("int"))).alias("o")) \
-        .select("name", "n", F.col("o.part").alias("part")).checkpoint()
-    a, b = first.toDF("name_a", "n_a", "part"), first.toDF("name_b", "n_b", "part")
-    near = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("name_a") < F.col("name_b"))
-    met = a.join(b, "part").where(near).select("name_a", "name_b").distinct()
-    shared = F.size(F.array_intersect("parts_a", "parts_b"))
-    either = F.size("parts_a") + F.size("parts_b") - F.col("shared")
-    return met.join(names.toDF("name_a", "records_a", "parts_a"), "name_a") \
-        .join(names.toDF("name_b", "records_b", "parts_b"), "name_b").withColumn("shared", shared) \
-        .where(100 * F.col("shared") >= percent * either) \
-        .select("name_a", "name_b", (F.col("shared") / either).alias("similarity"), "records_a", "records_b")
+    single = names.select("name", "records", F.explode("parts").alias("part"))
+    rarity = sequential_ids(single.groupBy("part").agg(F.count("*").alias("names")), ["names", "part"], "number")
+    numbers = rarity.select("part", F.col("number").cast("int").alias("number"))
+    least = F.ceil(F.col("n") * percent / 100).cast("int")
+
+    def meeting(first: Column, second: Column, place: Column) -> Column:
+        return F.struct((F.shiftleft(first.cast("long"), 32) + second).alias("meeting"), place.alias("place"))
+
+    few = F.slice("parts", F.lit(1), F.col("n") - least + 2)
+    twos = F.flatten(F.transform(few, lambda x, i: F.transform(
+        F.slice(few, i + 2, F.col("n")), lambda y, k: meeting(x, y, i + k + 2))))
+    ones = F.when(least <= 1, F.transform("parts", lambda x: meeting(x, F.lit(0), F.lit(1)))).otherwise(F.array())
+    first = single.join(broadcast_if_small(numbers), "part").groupBy("name", "records") \
+        .agg(F.array_sort(F.collect_list("number")).alias("parts")).withColumn("n", F.size("parts")) \
+        .select("name", "records", "n", "parts", F.inline(F.concat(twos, ones)))
+    a, b = [first.select("meeting", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "records", "n", "parts", "place")])
+            for side in ("a", "b")]
+
+    def enough(shared: Column) -> Column:
+        return 100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)
+
+    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 2
+    shared = F.array_intersect("parts_a", "parts_b")
+    return a.join(b.hint("merge"), "meeting").where((F.col("name_a") < F.col("name_b")) & enough(most)) \
+        .where(enough(F.size(shared)) & (F.col("meeting") == F.shiftleft(F.get(shared, F.lit(0)).cast("long"), 32)
+                                         + F.coalesce(F.get(shared, F.lit(1)), F.lit(0)))) \
+        .select("name_a", "name_b", (F.size(shared) / (F.col("n_a") + F.col("n_b") - F.size(shared))).alias("similarity"),
+                "records_a", "records_b")
 
 
 def scorer_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
