@@ -5,18 +5,21 @@ Features come from window aggregates over each team's earlier matches
 later leaks in); the outcome model is Spark ML's multinomial logistic
 regression, whose gradient is aggregated across executors.  The goal-rate
 model fits per-team attack and defence factors by alternating
-multiplicative updates, each a join of matches with the rate table and an
-aggregate, so it scales with both matches and teams.
+multiplicative updates, each a join of the pairs of teams that met with the
+rate table and an aggregate, so it scales with both matches and teams.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bandwise.operators.sizing import broadcast_vector
 from bandwise.plans.football import MATCH_KEY, appearances, current_results, points_expr, scored
 from bandwise.plans.scorers import lead_steps
 from bandwise.session import ensure_checkpoint_dir
@@ -204,32 +207,36 @@ def fit_goal_rates(matches: DataFrame, passes: int = RATE_PASSES,
     defences fixed, then every defence with the attacks fixed (the
     closed-form Poisson maximum-likelihood step), shrunk toward 1 by
     ``prior`` pseudo-goals, until no factor changes by more than ``tolerance``.
+    Attacks and defences have equal sums in the solution. Goals alone do not tell
+    these sums apart, so each pass sets them equal instead of drifting there.
     """
-    spark = matches.sparkSession
     rates = matches.agg(F.avg("home_score"), F.avg("away_score")).first()
     # With no fitting matches the factors stay 1 and the rates fall back to 1.
     home_rate, away_rate = float(rates[0] or 1.0), float(rates[1] or 1.0)
-    sides = appearances(matches).select(
-        "team", "opponent", "goals_for", "goals_against",
-        F.when(F.col("is_home"), F.lit(home_rate)).otherwise(F.lit(away_rate)).alias("base_for"),
-        F.when(F.col("is_home"), F.lit(away_rate)).otherwise(F.lit(home_rate)).alias("base_against"))
-    sides = sides.checkpoint(eager=True)
-    factors = sides.select("team").distinct().select("team", F.lit(1.0).alias("attack"),
-                                                     F.lit(1.0).alias("defence")).checkpoint(eager=True)
+    at_home, away = F.count_if("is_home"), F.count_if(~F.col("is_home"))
+    pairs = appearances(matches).groupBy("team", "opponent").agg(
+        F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"),
+        (at_home * home_rate + away * away_rate).alias("base_for"),
+        (at_home * away_rate + away * home_rate).alias("base_against")).repartition("team").checkpoint(eager=True)
+    factors = pairs.groupBy("team").agg(
+        F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"),
+        F.lit(1.0).alias("attack"), F.lit(1.0).alias("defence")).checkpoint(eager=True)
+    teams = factors.count()
+
+    def refitted(factor: str, goals: str, base: str, other: str) -> DataFrame:
+        """``factors`` with one factor fitted anew to the ``other`` of the opponents, and the one before as ``old_``."""
+        opponents = broadcast_vector(factors.select(F.col("team").alias("opponent"), F.col(other).alias("theirs")), teams)
+        expected = pairs.join(opponents, "opponent").groupBy("team").agg(F.sum(F.col(base) * F.col("theirs")).alias("expected"))
+        return factors.withColumn(f"old_{factor}", F.col(factor)).join(expected, "team") \
+            .withColumn(factor, (F.col(goals) + prior) / (F.col("expected") + prior)).drop("expected").checkpoint(eager=True)
+
     for _ in range(passes):
-        opp = factors.select(F.col("team").alias("opponent"), F.col("defence").alias("opp_defence"))
-        attack = sides.join(opp, "opponent").groupBy("team").agg(
-            ((F.sum("goals_for") + prior) / (F.sum(F.col("base_for") * F.col("opp_defence")) + prior))
-            .alias("attack"))
-        before = factors.toDF("team", "old_attack", "old_defence")
-        factors = factors.drop("attack").join(attack, "team").select("team", "attack", "defence").checkpoint(eager=True)
-        opp = factors.select(F.col("team").alias("opponent"), F.col("attack").alias("opp_attack"))
-        defence = sides.join(opp, "opponent").groupBy("team").agg(
-            ((F.sum("goals_against") + prior)
-             / (F.sum(F.col("base_against") * F.col("opp_attack")) + prior)).alias("defence"))
-        factors = factors.drop("defence").join(defence, "team").select("team", "attack", "defence") \
-            .checkpoint(eager=True)
-        change = factors.join(before, "team").select(F.max(F.greatest(
+        factors = refitted("attack", "goals_for", "base_for", "defence")
+        factors = refitted("defence", "goals_against", "base_against", "attack")
+        attacks, defences = factors.select(F.sum("attack"), F.sum("defence")).first()
+        balance = math.sqrt(defences / attacks) if attacks else 1.0
+        factors = factors.withColumns({"attack": F.col("attack") * balance, "defence": F.col("defence") / balance})
+        change = factors.select(F.max(F.greatest(
             F.abs(F.col("attack") - F.col("old_attack")), F.abs(F.col("defence") - F.col("old_defence"))))).first()[0]
         if change is None or change <= tolerance:
             break

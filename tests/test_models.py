@@ -1,7 +1,8 @@
 import math
 
 from bandwise.plans import models
-from bandwise.plans.football import GOAL_RECORDS_SQL, SCORED_RESULTS_SQL
+from bandwise.plans.football import GOAL_RECORDS_SQL, SCORED_RESULTS_SQL, current_results, scored
+from bandwise.sources.tables import Tables
 from tests.helpers import duck_rows
 
 SCORED = """
@@ -91,3 +92,10 @@ def test_goal_rate_model_beats_constant_rates(spark, data_dir):
         model += _deviance(h, row["exp_home_goals"]) + _deviance(a, row["exp_away_goals"])
         base += _deviance(h, home_rate) + _deviance(a, away_rate)
     assert model < base
+
+
+def test_goal_rates_settle_in_few_passes(spark, data_dir):
+    matches = scored(current_results(Tables(spark, data_dir).results)).where("year(date) between 1990 and 2015")
+    factors, _, _ = models.fit_goal_rates(matches, passes=12)
+    attacks, defences = factors.selectExpr("sum(attack)", "sum(defence)").first()
+    assert attacks > 0 and abs(attacks - defences) < 1e-6 * attacks
