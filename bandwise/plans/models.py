@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwise.operators.sizing import broadcast_vector
-from bandwise.plans.football import MATCH_KEY, appearances, current_results, points_expr, scored
+from bandwise.plans.football import MATCH_KEY, appearances, current_results, current_scores, points_expr, scored
 from bandwise.plans.scorers import lead_steps
 from bandwise.session import ensure_checkpoint_dir
 from bandwise.sources.tables import Tables
@@ -217,7 +217,7 @@ def fit_goal_rates(matches: DataFrame, passes: int = RATE_PASSES,
     pairs = appearances(matches).groupBy("team", "opponent").agg(
         F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"),
         (at_home * home_rate + away * away_rate).alias("base_for"),
-        (at_home * away_rate + away * home_rate).alias("base_against")).repartition("team").checkpoint(eager=True)
+        (at_home * away_rate + away * home_rate).alias("base_against")).repartition("team").persist()
     factors = pairs.groupBy("team").agg(
         F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"),
         F.lit(1.0).alias("attack"), F.lit(1.0).alias("defence")).checkpoint(eager=True)
@@ -242,6 +242,7 @@ def fit_goal_rates(matches: DataFrame, passes: int = RATE_PASSES,
             break
     else:
         raise RuntimeError(f"goal rates still change after {passes} passes")
+    pairs.unpersist()
     return factors.select("team", "attack", "defence"), home_rate, away_rate
 
 
@@ -252,8 +253,7 @@ def team_goal_rate_model(results: DataFrame, fit_from: str = FIT_FROM, fit_until
     Rates are fitted on scored matches in ``[fit_from, fit_until)`` only; a
     team unseen there gets neutral factors of 1.
     """
-    ensure_checkpoint_dir(results.sparkSession)
-    matches = scored(current_results(results))
+    matches = current_scores(results)
     fit = matches.where(~_date_before(fit_from) & _date_before(fit_until))
     factors, home_rate, away_rate = fit_goal_rates(fit)
     later = matches.where(~_date_before(predict_from)).select(*MATCH_KEY)

@@ -99,3 +99,9 @@ def test_goal_rates_settle_in_few_passes(spark, data_dir):
     factors, _, _ = models.fit_goal_rates(matches, passes=12)
     attacks, defences = factors.selectExpr("sum(attack)", "sum(defence)").first()
     assert attacks > 0 and abs(attacks - defences) < 1e-6 * attacks
+
+
+def test_goal_rates_need_only_the_scores(spark, data_dir):
+    results = Tables(spark, data_dir).results
+    narrow = results.select("date", "home_team", "away_team", "loaded_at", "home_score", "away_score")
+    assert models.team_goal_rate_model(narrow).count() == models.team_goal_rate_model(results).count()
