@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwise.operators.ids import group_row_number, sequential_ids
-from bandwise.plans.football import MATCH_KEY, SCORED_RESULTS_SQL, appearances, current_results, scored
-from bandwise.session import ensure_checkpoint_dir
+from bandwise.plans.football import MATCH_KEY, SCORED_RESULTS_SQL, appearances, current_scores
 from bandwise.sources.tables import Tables
 
 #: Successive matches of one side that a window reads at once.
@@ -53,9 +52,7 @@ def title_lineage(results: DataFrame) -> DataFrame:
     the following reign begins. The reigns are the matches on the way from
     the first won match.
     """
-    ensure_checkpoint_dir(results.sparkSession)
-    matches = sequential_ids(scored(current_results(results)).where("home_team <> away_team")
-                             .select(*MATCH_KEY, "home_score", "away_score"), MATCH_KEY, "pos")
+    matches = sequential_ids(current_scores(results).where("home_team <> away_team"), MATCH_KEY, "pos")
     keys = matches.select("pos", *MATCH_KEY)
     sides = appearances(matches).join(keys, MATCH_KEY).select(
         "team", "pos", "date", (F.col("goals_for") < F.col("goals_against")).alias("lost"),
@@ -94,8 +91,7 @@ def winning_circles(results: DataFrame) -> DataFrame:
     A circle is found at the side with the fewest leads and arrears of the three,
     so a side with very many of them starts few searches.
     """
-    ensure_checkpoint_dir(results.sparkSession)
-    matches = scored(current_results(results)).checkpoint()
+    matches = current_scores(results)
     pairs = leads(matches).checkpoint()
     degree = pairs.select(F.explode(F.array("a", "b")).alias("team")).groupBy("team").count()
     ranked = pairs.join(degree.toDF("a", "of_a"), "a").join(degree.toDF("b", "of_b"), "b") \
