@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwise.functions.columns import decade_of
@@ -24,54 +24,66 @@ from bandwise.sources.tables import Tables
 
 KEY = "date date, home_team string, away_team string"
 STORED = {
-    "goals": f"{KEY}, minute int, goals long, records long",
-    "tournaments": f"{KEY}, tournament string, loaded_at timestamp",
-    "totals": "competition string, decade int, segment string, total_goals long, records long",
+    "goals": f"{KEY}, minute int, goals long, records long, delivery string",
+    "tournaments": f"{KEY}, tournament string, loaded_at timestamp, delivery string",
 }
+TOTALS = "competition string, decade int, segment string, total_goals long, records long"
 GROUP = ["competition", "decade", "segment"]
 
 
-def _stored(spark: SparkSession, store: str, name: str, deliveries: Sequence[str]) -> DataFrame:
-    if not deliveries:
-        return spark.createDataFrame([], STORED[name])
-    return spark.read.schema(STORED[name]).parquet(*[f"{store}/{name}/{delivery}" for delivery in deliveries])
+def _append(df: DataFrame, store: str, name: str, delivery: str, buckets: int) -> DataFrame:
+    """Add rows to a stored table cut into buckets by match key, and return the table.
+
+    Joins by match key read the buckets where they are, so only the rows of
+    a delivery are shuffled, however much is stored.
+    """
+    table = f"{store.rstrip('/').rsplit('/', 1)[-1]}_{name}".replace("-", "_")
+    spark = df.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{table}` ({STORED[name]}) USING parquet PARTITIONED BY (delivery) "
+              f"CLUSTERED BY ({', '.join(MATCH_KEY)}) INTO {buckets} BUCKETS LOCATION '{store}/{name}'")
+    columns = [field.split()[0] for field in STORED[name].split(", ")]
+    df.withColumn("delivery", F.lit(delivery)).select(*columns).write.insertInto(table)
+    return spark.table(table)
 
 
 def apply_delivery(spark: SparkSession, store: str, earlier: Sequence[str], delivery: str, goals: DataFrame,
-                   results: DataFrame, competitions: DataFrame, segments: DataFrame) -> DataFrame:
+                   results: DataFrame, competitions: DataFrame, segments: DataFrame, buckets: int) -> DataFrame:
     """Store the totals as they stand after ``delivery`` and return them.
 
     ``earlier`` names the deliveries applied before, in order; all their
-    records were loaded earlier. Each delivery has folders of its own below ``store``.
-    One that was interrupted is applied again under another name.
+    records were loaded earlier. One that was interrupted is applied again under
+    another name. ``buckets`` is the same for all deliveries of a store.
     """
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.select(*[field.split()[0] for field in STORED[name].split(", ")]).write.parquet(f"{store}/{name}/{delivery}")
-        return _stored(spark, store, name, [delivery])
-
-    new = save(distinct_goals(goals).groupBy(*MATCH_KEY, "minute").agg(
-        F.coalesce(F.sum("goals"), F.lit(0)).alias("goals"), F.count("*").alias("records")), "goals")
-    delivered = save(current_results(results), "tournaments")
-    latest = F.max_by("tournament", "loaded_at")
-    before = _stored(spark, store, "tournaments", earlier)
-    touched = delivered.select(*MATCH_KEY).union(new.select(*MATCH_KEY)).distinct()
-    old = before.join(touched, MATCH_KEY, "left_semi").groupBy(*MATCH_KEY).agg(latest.alias("old"))
-    now = delivered.withColumnRenamed("tournament", "now")
-    matches = old.withColumn("known", F.lit(True)).join(now.withColumn("named", F.lit(True)), MATCH_KEY, "full") \
-        .select(*MATCH_KEY, "old", F.when(F.col("named"), F.col("now")).otherwise(F.col("old")).alias("now"))
-    moved = matches.where(~F.col("old").eqNullSafe(F.col("now")))
-    past = _stored(spark, store, "goals", earlier).join(moved, MATCH_KEY)
-    changes = new.join(matches, MATCH_KEY).select("date", "minute", F.col("now").alias("tournament"), "goals", "records") \
-        .union(past.select("date", "minute", "now", "goals", "records")) \
-        .union(past.select("date", "minute", "old", -F.col("goals"), -F.col("records"))) \
+    new, past = F.col("delivery") == delivery, F.col("delivery").isin(list(earlier))
+    scored = distinct_goals(goals).repartition(buckets, *MATCH_KEY).groupBy(*MATCH_KEY, "minute").agg(
+        F.coalesce(F.sum("goals"), F.lit(0)).alias("goals"), F.count("*").alias("records"))
+    stored = _append(scored, store, "goals", delivery, buckets)
+    tournaments = _append(current_results(results, "tournament"), store, "tournaments", delivery, buckets)
+    now = tournaments.where(new).select(*MATCH_KEY, F.col("tournament").alias("now"), F.lit(True).alias("named"))
+    touched = now.select(*MATCH_KEY).union(stored.where(new).select(*MATCH_KEY)).distinct()
+    old = tournaments.where(past).join(touched.hint("shuffle_hash"), MATCH_KEY, "left_semi") \
+        .groupBy(*MATCH_KEY).agg(F.max_by("tournament", "loaded_at").alias("old"))
+    matches = touched.join(old, MATCH_KEY, "left").join(now, MATCH_KEY, "left") \
+        .select(*MATCH_KEY, "old", F.when(F.col("named"), F.col("now")).otherwise(F.col("old")).alias("now")) \
+        .where("old is not null or now is not null")
+
+    def change(tournament: str, sign: int) -> Column:
+        return F.struct(F.col(tournament).alias("tournament"), F.lit(sign).alias("sign"))
+
+    moved = ~F.col("old").eqNullSafe(F.col("now"))
+    changes = stored.where(new | past).join(matches.hint("shuffle_hash"), MATCH_KEY).where(new | moved).select(
+        "date", "minute", "goals", "records",
+        F.inline(F.when(new, F.array(change("now", 1))).otherwise(F.array(change("now", 1), change("old", -1))))) \
         .where("tournament is not null").groupBy("tournament", decade_of("date").alias("decade"), "minute") \
-        .agg(F.sum("goals").alias("goals"), F.sum("records").alias("records")) \
+        .agg(F.sum(F.col("sign") * F.col("goals")).alias("goals"), F.sum(F.col("sign") * F.col("records")).alias("records")) \
         .join(broadcast_if_small(competition_lookup(competitions)), "tournament")
     covered = range_join(changes, segment_dimension(segments), "minute", "lower_bound", "upper_bound")
-    totals = _stored(spark, store, "totals", earlier[-1:]).union(
-        covered.select(*GROUP, F.col("goals").alias("total_goals"), "records"))
-    return save(totals.groupBy(*GROUP).agg(F.sum("total_goals").alias("total_goals"), F.sum("records").alias("records"))
-                .where("records > 0"), "totals")
+    totals = covered.select(*GROUP, F.col("goals").alias("total_goals"), "records")
+    if earlier:
+        totals = totals.union(spark.read.schema(TOTALS).parquet(f"{store}/totals/{earlier[-1]}"))
+    totals.groupBy(*GROUP).agg(F.sum("total_goals").alias("total_goals"), F.sum("records").alias("records")) \
+        .where("records > 0").write.parquet(f"{store}/totals/{delivery}")
+    return spark.read.schema(TOTALS).parquet(f"{store}/totals/{delivery}")
 
 
 def segment_report_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +92,14 @@ def segment_report_incremental_job(spark: SparkSession, data_dir: str) -> DataFr
     year = F.year("loaded_at")
     years = [row[0] for row in t.goals.select(year).union(t.results.select(year)).distinct().collect()]
     store, applied, reports = fresh_shared_path(spark, "segment-totals"), [], []
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for delivery in sorted(years):
         totals = apply_delivery(spark, store, applied, str(delivery), t.goals.where(year == delivery),
-                                t.results.where(year == delivery), t.competitions, t.segments)
+                                t.results.where(year == delivery), t.competitions, t.segments, buckets)
         applied.append(str(delivery))
         reports.append(totals.select(F.lit(delivery).alias("batch_year"), *GROUP, "total_goals"))
     if not reports:
-        return spark.createDataFrame([], "batch_year int, " + STORED["totals"]).drop("records")
+        return spark.createDataFrame([], "batch_year int, " + TOTALS).drop("records")
     combined = reports[0]
     for report in reports[1:]:
         combined = combined.unionByName(report)

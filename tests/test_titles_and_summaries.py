@@ -120,3 +120,15 @@ def test_spans_are_estimated_within_five_percent(spark, mid_data_dir):
     exact = {(a, b): n for a, b, n in exact}
     assert {(r.from_year, r.to_year) for r in found} == set(exact)
     assert all(abs(r.distinct_scorers / exact[r.from_year, r.to_year] - 1) <= 0.05 for r in found)
+
+
+def test_stored_goals_are_not_shuffled_for_a_delivery(spark, tmp_path):
+    day = dt.date(2020, 1, 1)
+    goals = spark.createDataFrame([(day, "A", "B", 5, 1, 1)], "date date, home_team string, away_team string, minute int, goals long, records long")
+    stored = incremental._append(goals, f"{tmp_path}/shuffle-test", "goals", "first", 8)
+    stored = incremental._append(goals.withColumn("minute", F.lit(9)), f"{tmp_path}/shuffle-test", "goals", "second", 8)
+    changed = spark.createDataFrame([(day, "A", "B")], "date date, home_team string, away_team string").hint("shuffle_hash")
+    joined = stored.join(changed, ["date", "home_team", "away_team"])
+    assert sorted(row.minute for row in joined.collect()) == [5, 9]
+    plan = joined._jdf.queryExecution().sparkPlan().toString() + joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
