@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bandwise.plans.football import (GOAL_RECORDS_SQL, MATCH_KEY, RESULT_ORDER, SEGMENT_BOUNDS_SQL, distinct_goals,
-                                     matches_from_tables)
+from bandwise.functions.columns import decade_of
+from bandwise.operators.range_join import range_join
+from bandwise.operators.sizing import broadcast_if_small
+from bandwise.plans.football import (GOAL_RECORDS_SQL, MATCH_KEY, RESULT_ORDER, SEGMENT_BOUNDS_SQL, competition_lookup,
+                                     distinct_goals, segment_dimension)
 from bandwise.plans.scorers import side_goals
-from bandwise.plans.segments import GOAL_COLUMNS, segment_goal_sums
+from bandwise.plans.segments import GOAL_COLUMNS
 from bandwise.sources.tables import Tables
 
 
@@ -108,15 +111,27 @@ GROUP BY ALL"""
 
 def segment_report_revisions(goals: DataFrame, results: DataFrame, competitions: DataFrame, segments: DataFrame,
                              before: str = "2017-01-01", after: str = "2018-01-01") -> DataFrame:
-    """Segment totals that differ between the report runs of two days (00:00 UTC)."""
-    def run(day: str, column: str) -> DataFrame:
-        known = F.col("loaded_at") < F.lit(f"{day} 00:00:00Z").cast("timestamp")
-        sums = segment_goal_sums(goals.where(known), matches_from_tables(results.where(known), competitions), segments)
-        return sums.select("competition", "decade", "segment", F.col("total_goals").alias(column))
+    """Segment totals that differ between the report runs of two days (00:00 UTC).
 
-    both = run(before, "goals_before").unionByName(run(after, "goals_after"), allowMissingColumns=True)
+    Both runs read the feeds once: every match carries its tournament as of
+    either day, and every minute of it the goals known by then.
+    """
+    known = {name: F.col("loaded_at") < F.lit(f"{day} 00:00:00Z").cast("timestamp")
+             for name, day in (("before", before), ("after", after))}
+    either = known["before"] | known["after"]
+    record = F.struct(*RESULT_ORDER[:RESULT_ORDER.index("tournament") + 1])
+    matches = results.where(either).groupBy(*MATCH_KEY).agg(
+        *[F.max(F.when(seen, record)).alias(name) for name, seen in known.items()])
+    minutes = distinct_goals(goals.where(either)).groupBy(*MATCH_KEY, "minute").agg(
+        *[F.sum(F.when(seen, F.col("goals"))).alias(f"goals_{name}") for name, seen in known.items()])
+    runs = F.array(*[F.struct(F.col(name).getField("tournament").alias("tournament"), *[
+        F.when(F.lit(name == run), F.col(f"goals_{run}")).alias(f"goals_{run}") for run in known]) for name in known])
     totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("goals_before", "goals_after")]
-    return both.groupBy("competition", "decade", "segment").agg(*totals).where("goals_before <> goals_after")
+    changes = minutes.join(matches, MATCH_KEY).select("date", "minute", F.inline(runs)) \
+        .groupBy("tournament", decade_of("date").alias("decade"), "minute").agg(*totals) \
+        .join(broadcast_if_small(competition_lookup(competitions)), "tournament")
+    return range_join(changes, segment_dimension(segments), "minute", "lower_bound", "upper_bound") \
+        .groupBy("competition", "decade", "segment").agg(*totals).where("goals_before <> goals_after")
 
 
 def segment_report_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bandwise.operators.sums import grouped_sums
-from bandwise.plans import approx, ratings, segments
+from bandwise.plans import approx, ratings, revisions, segments
 from bandwise.session import fresh_shared_path, shared_root
 from bandwise.sources.schemas import GOALSCORERS
 from bandwise.sources.tables import Tables
@@ -87,3 +87,10 @@ def test_solvers_fail_rather_than_stop_early(spark, mid_data_dir):
 def test_shared_root_does_not_depend_on_the_session(spark):
     assert shared_root(spark) == (spark.conf.get("spark.checkpoint.dir", None) or
                                   spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_report_revisions_read_each_feed_once(spark, data_dir):
+    t = Tables(spark, data_dir)
+    found = revisions.segment_report_revisions(t.goals, t.results, t.competitions, t.segments)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "loaded_at" in line for line in plan.splitlines()) == 2
