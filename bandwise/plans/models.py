@@ -102,7 +102,7 @@ def match_outcome_model(results: DataFrame, predict_from: str = PREDICT_FROM) ->
     """
     ensure_checkpoint_dir(results.sparkSession)
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        outcome_features(current_results(results))).checkpoint(eager=True)
+        outcome_features(current_results(results, "neutral"))).checkpoint(eager=True)
     train = data.where(_date_before(predict_from))
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=MAX_ITERATIONS).fit(train)
     if model.summary.totalIterations >= MAX_ITERATIONS:
@@ -162,7 +162,7 @@ def in_play_odds(goals: DataFrame, results: DataFrame, predict_from: str = PREDI
     but the match's own goals so far.
     """
     ensure_checkpoint_dir(results.sparkSession)
-    strength = known_strength(scored(current_results(results)), predict_from)
+    strength = known_strength(scored(current_results(results, "away_score")), predict_from)
     stands = F.array_compact(F.array(
         F.when(F.col("first"), F.struct(F.lit(0).alias("minute"), F.lit(0).alias("lead"))),
         F.when(F.col("minute").isNotNull(), F.struct("minute", F.col("lead").cast("int").alias("lead")))))

@@ -306,7 +306,7 @@ def lead_steps(goals: DataFrame, results: DataFrame) -> DataFrame:
     match = Window.partitionBy(*MATCH_KEY)
     upto = match.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
     total = {s: F.coalesce(F.sum(s).over(match), F.lit(0)) for s in ("h", "a")}
-    return scored(current_results(results)).select(*MATCH_KEY, "neutral", "home_score", "away_score") \
+    return scored(current_results(results, "neutral")).select(*MATCH_KEY, "neutral", "home_score", "away_score") \
         .join(per_minute, MATCH_KEY, "left").select(
             *MATCH_KEY, "neutral", "home_score", "away_score", "minute", (F.col("h") - F.col("a")).alias("change"),
             F.sum(F.col("h") - F.col("a")).over(upto).alias("lead"), total["h"].alias("home"), total["a"].alias("away"),

@@ -105,3 +105,10 @@ def test_goal_rates_need_only_the_scores(spark, data_dir):
     results = Tables(spark, data_dir).results
     narrow = results.select("date", "home_team", "away_team", "loaded_at", "home_score", "away_score")
     assert models.team_goal_rate_model(narrow).count() == models.team_goal_rate_model(results).count()
+
+
+def test_current_records_can_leave_out_later_columns(spark, data_dir):
+    results = Tables(spark, data_dir).results
+    short = current_results(results, "neutral")
+    assert "home_team_1" not in short.columns
+    assert sorted(map(str, short.collect())) == sorted(map(str, current_results(results).select(*short.columns).collect()))
