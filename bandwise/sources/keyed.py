@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandwise.operators.latest import latest_per_key
-from bandwise.session import ensure_checkpoint_dir
 
 LOG_SCHEMA = "number long, part int, version string"
 
@@ -68,10 +67,10 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, schema: Struc
     greater in ``order_by`` (ties broken by the remaining columns).
     ``partition_value`` is a whole number computed from the key columns. Each
     value is a folder, so choose one with few values, such as a year.
+    ``batch`` is read twice, first only for these values, and has to hold the same rows both times.
     """
-    ensure_checkpoint_dir(spark)
     part = partition_value.cast("int")
-    incoming = latest_per_key(batch.select(*schema.fieldNames()), keys, order_by).checkpoint(eager=True)
+    incoming = batch.select(*schema.fieldNames())
     touched = [row[0] for row in incoming.select(part).distinct().collect()]
     if not touched:
         return

@@ -42,3 +42,16 @@ def test_a_merge_shows_as_a_whole_or_not_at_all(spark, monkeypatch):
     _merge(spark, path, [])
     keyed.create_keyed_table(spark, path)
     assert len(_rows(spark, path)) == 5
+
+
+def test_a_merge_stores_its_batch_only_in_the_table(spark, monkeypatch):
+    path = fresh_shared_path(spark, "keyed")
+    keyed.create_keyed_table(spark, path)
+
+    def stored_apart(*_, **__):
+        raise AssertionError("the batch was written a second time")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", stored_apart)
+    _merge(spark, path, [(1, "a", 1), (1, "a", 2)])
+    _merge(spark, path, [(1, "a", 1), (2, "b", 1)])
+    assert _rows(spark, path) == {(1, "a", 2), (2, "b", 1)}
