@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwise.operators.ids import group_row_number, sequential_ids
+from bandwise.operators.sizing import broadcast_vector
 from bandwise.plans.football import MATCH_KEY, SCORED_RESULTS_SQL, appearances, current_scores
 from bandwise.sources.tables import Tables
 
 #: Successive matches of one side that a window reads at once.
 BLOCK = 65_536
+#: Circles are sought by pairs of blocks of sides. A task keeps a byte for each two sides of its
+#: blocks and about so many leads; more sides or leads make more blocks.
+SIDES_PER_BLOCK, LEADS_PER_TASK, LEAST_BLOCKS = 16_384, 8_000_000, 8
+#: Ways over two leads that a task looks at in one step.
+WAYS_AT_ONCE = 2_000_000
 
 
 def next_defeats(played: DataFrame) -> DataFrame:
@@ -85,21 +95,63 @@ def leads(matches: DataFrame) -> DataFrame:
                 F.when(F.col("more") > 0, F.col("y")).otherwise(F.col("x")).alias("b"))
 
 
+def circles_between(rows: pd.DataFrame, blocks: int, sides: int) -> pd.DataFrame:
+    """Circles per side, of those whose two higher sides lie in one pair of blocks.
+
+    ``rows(a, b, role)`` holds leads of ``a`` over ``b``: those of a circle's lowest
+    side (role 0), those over it (1), and those between the other two (2).
+    """
+    a, b, role = (rows[c].to_numpy() for c in ("a", "b", "role"))
+    width = sides // blocks + 1
+    between = np.zeros(width * width, bool)
+    between[a[role == 2] // blocks * np.int64(width) + b[role == 2] // blocks] = True
+    lowest, second = a[role == 0], b[role == 0]
+    order = np.argsort(b[role == 1], kind="stable")
+    beaten, third = b[role == 1][order], a[role == 1][order]
+    start = np.searchsorted(beaten, lowest)
+    ways = np.searchsorted(beaten, lowest, "right") - start
+    ends = np.cumsum(ways)
+    row, column = second // blocks * np.int64(width), third // blocks
+    found = np.zeros(sides, np.int64)
+    cuts = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, WAYS_AT_ONCE))
+    for low, high in pairwise([*cuts, len(ends)]):
+        n = ways[low:high]
+        last = np.arange(n.sum()) + np.repeat(start[low:high] - np.cumsum(n) + n, n)
+        closed = np.flatnonzero(between[np.repeat(row[low:high], n) + column[last]])
+        first = low + np.searchsorted(np.cumsum(n), closed, "right")
+        for members in (lowest[first], second[first], third[last[closed]]):
+            found += np.bincount(members, minlength=sides)
+    return pd.DataFrame({"side": np.flatnonzero(found), "circles": found[found > 0]})
+
+
 def winning_circles(results: DataFrame) -> DataFrame:
     """Circles of three sides, each leading the next, that every side is in.
 
     A circle is found at the side with the fewest leads and arrears of the three,
-    so a side with very many of them starts few searches.
+    so a side with very many of them starts few searches. Sides are dealt into
+    blocks, and each pair of blocks looks for the circles that it closes: leads
+    are copied once per block, while the far more numerous ways from a side over two
+    leads never leave their task.
     """
     matches = current_scores(results)
     pairs = leads(matches).checkpoint()
     degree = pairs.select(F.explode(F.array("a", "b")).alias("team")).groupBy("team").count()
-    ranked = pairs.join(degree.toDF("a", "of_a"), "a").join(degree.toDF("b", "of_b"), "b") \
-        .withColumn("from_a", F.struct("of_a", "a") < F.struct(F.col("of_b").alias("of_a"), F.col("b").alias("a")))
-    beaten = ranked.where("from_a").select(F.col("a").alias("team"), F.col("b").alias("x"))
-    beating = ranked.where("not from_a").select(F.col("b").alias("team"), F.col("a").alias("y"))
-    circles = beaten.join(beating, "team").join(pairs.toDF("x", "y"), ["x", "y"]) \
-        .select(F.explode(F.array("team", "x", "y")).alias("team")).groupBy("team").agg(F.count("*").alias("circles"))
+    ranks = sequential_ids(degree, ["count", "team"], "side").select("team", (F.col("side") - 1).cast("int").alias("side")).checkpoint()
+    sides = ranks.count()
+    blocks = max(LEAST_BLOCKS, -(-sides // SIDES_PER_BLOCK), -(-pairs.count() // LEADS_PER_TASK))
+    numbered = pairs.join(broadcast_vector(ranks.toDF("a", "side_a"), sides), "a") \
+        .join(broadcast_vector(ranks.toDF("b", "side_b"), sides), "b").select(F.col("side_a").alias("a"), F.col("side_b").alias("b"))
+    each = F.sequence(F.lit(0), F.lit(blocks - 1))
+
+    def task(second: Column, third: Column, role: int) -> Column:
+        return F.struct((second % blocks * blocks + third % blocks).alias("task"), F.lit(role).alias("role"))
+
+    a, b = F.col("a"), F.col("b")
+    dealt = numbered.select("a", "b", F.inline(F.concat(F.array(task(a, b, 2)), F.when(
+        a < b, F.transform(each, lambda block: task(b, block, 0))).otherwise(F.transform(each, lambda block: task(block, a, 1))))))
+    circles = dealt.repartition(blocks * blocks, "task").groupBy("task").applyInPandas(
+        lambda rows: circles_between(rows, blocks, sides), "side int, circles long") \
+        .groupBy("side").agg(F.sum("circles").alias("circles")).join(ranks, "side").drop("side")
     teams = appearances(matches).select("team").distinct()
     return teams.join(circles, "team", "left").select("team", F.coalesce("circles", F.lit(0)).alias("circles"))
 

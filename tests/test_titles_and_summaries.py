@@ -1,6 +1,7 @@
 """Title lineage, circles, name variants, incremental totals, intervals and sketches against plain versions."""
 
 import datetime as dt
+import itertools
 import random
 
 import duckdb
@@ -62,6 +63,20 @@ def test_lineage_without_a_winner(spark):
     assert [(r.reign, r.holder, r.defences, r.lost_on) for r in found] == [(1, "A", 1, None)]
 
 
+def test_circles_are_counted_without_shuffling_ways_over_two_leads(spark, monkeypatch):
+    monkeypatch.setattr(titles, "WAYS_AT_ONCE", 7)
+    monkeypatch.setattr(titles, "SIDES_PER_BLOCK", 3)
+    draw = random.Random(5)
+    sides = [f"S{n}" for n in range(30)]
+    rows = [(n, x, y, draw.randint(0, 2), draw.randint(0, 2)) for n, (x, y) in enumerate(itertools.combinations(sides, 2)) if n % 5]
+    leads = {(x, y) if i > j else (y, x) for _, x, y, i, j in rows if i != j}
+    expected = {a: sum((a, b) in leads and (b, c) in leads and (c, a) in leads for b in sides for c in sides) for a in sides}
+    found = titles.winning_circles(made_up_results(spark, rows))
+    assert {r.team: r.circles for r in found.collect()} == expected and sum(expected.values()) > 100
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join Inner" in line and " AND " in line]
+
+
 def test_ratings_of_a_decade_are_those_of_its_matches(spark):
     draw = random.Random(3)
     rows = sorted({(draw.randrange(7000), *draw.sample(["A a", "B", "C", "D", "É", "F"], 2), draw.randint(0, 4), draw.randint(0, 4))
