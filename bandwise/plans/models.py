@@ -15,11 +15,12 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwise.operators.sizing import broadcast_vector
+from bandwise.operators.softmax import fit_softmax, softmax
 from bandwise.plans.football import MATCH_KEY, appearances, current_results, current_scores, points_expr, scored
 from bandwise.plans.scorers import lead_steps
 from bandwise.session import ensure_checkpoint_dir
@@ -143,14 +144,18 @@ def known_strength(matches: DataFrame, known_until: str) -> DataFrame:
     return per_day.select("team", "date", (total["difference"] / (total["n"] + STRENGTH_PRIOR_MATCHES)).alias("strength"))
 
 
-def in_play_features() -> list[Column]:
+def clipped_lead() -> Column:
+    return F.greatest(F.least("lead", F.lit(LARGEST_LEAD)), F.lit(-LARGEST_LEAD))
+
+
+def in_play_features(advantage: str = "advantage") -> list[Column]:
     """Each lead with its own course over the time left, and what the sides' strength and the venue add."""
     left = F.greatest(F.lit(90) - F.col("minute"), F.lit(0)) / F.lit(90.0)
-    lead = F.greatest(F.least("lead", F.lit(LARGEST_LEAD)), F.lit(-LARGEST_LEAD))
+    lead = clipped_lead()
     at_home = F.when(F.col("neutral"), 0.0).otherwise(1.0)
     parts = [F.when(lead == n, 1.0).otherwise(0.0) for n in range(-LARGEST_LEAD, LARGEST_LEAD + 1)]
     return [part * time for part in parts for time in (F.lit(1.0), left, F.sqrt(left))] \
-        + [F.col("advantage") * left, F.col("advantage") * F.sqrt(left), at_home * left]
+        + [F.col(advantage) * left, F.col(advantage) * F.sqrt(left), at_home * left]
 
 
 def in_play_odds(goals: DataFrame, results: DataFrame, predict_from: str = PREDICT_FROM) -> DataFrame:
@@ -162,26 +167,25 @@ def in_play_odds(goals: DataFrame, results: DataFrame, predict_from: str = PREDI
     but the match's own goals so far.
     """
     ensure_checkpoint_dir(results.sparkSession)
-    strength = known_strength(scored(current_results(results, "away_score")), predict_from)
+    current = scored(current_results(results, "neutral")).select(*MATCH_KEY, "home_score", "away_score", "neutral").checkpoint()
+    strength = known_strength(current, predict_from).checkpoint()
+    matches = current.join(strength.toDF("home_team", "date", "home_strength"), ["home_team", "date"]) \
+        .join(strength.toDF("away_team", "date", "away_strength"), ["away_team", "date"]) \
+        .select(*current.columns, (F.col("home_strength") - F.col("away_strength")).alias("advantage"))
     stands = F.array_compact(F.array(
         F.when(F.col("first"), F.struct(F.lit(0).alias("minute"), F.lit(0).alias("lead"))),
         F.when(F.col("minute").isNotNull(), F.struct("minute", F.col("lead").cast("int").alias("lead")))))
     margin = F.col("home_score") - F.col("away_score")
-    states = lead_steps(goals, results).select(
-        *MATCH_KEY, "neutral", F.when(margin > 0, 0.0).when(margin == 0, 1.0).otherwise(2.0).alias("label"),
-        F.inline(stands))
-    data = states.join(strength.toDF("home_team", "date", "home_strength"), ["home_team", "date"]) \
-        .join(strength.toDF("away_team", "date", "away_strength"), ["away_team", "date"]) \
-        .withColumn("advantage", F.col("home_strength") - F.col("away_strength")) \
-        .select(*MATCH_KEY, "minute", "lead", "label", array_to_vector(F.array(*in_play_features())).alias("features")) \
-        .checkpoint(eager=True)
-    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=MAX_ITERATIONS).fit(
-        data.where(_date_before(predict_from)))
-    if model.summary.totalIterations >= MAX_ITERATIONS:
-        raise RuntimeError(f"the in-play model did not converge in {MAX_ITERATIONS} iterations")
-    probs = vector_to_array("probability")
-    return model.transform(data.where(~_date_before(predict_from))).select(
-        *MATCH_KEY, "minute", "lead", probs[0].alias("p_home"), probs[1].alias("p_draw"), probs[2].alias("p_away"))
+    states = lead_steps(goals, matches).select(
+        *MATCH_KEY, "neutral", "advantage", F.when(margin > 0, 0).when(margin == 0, 1).otherwise(2).alias("label"),
+        F.inline(stands)).checkpoint()
+    features = in_play_features()
+    known = states.where(_date_before(predict_from)).select(
+        "minute", clipped_lead().alias("lead"), F.coalesce("neutral", F.lit(False)).alias("neutral"), F.col("advantage").alias("along"), "label")
+    weights = fit_softmax(known, ["minute", "lead", "neutral"], in_play_features("along"), len(OUTCOMES), penalty=1e-4)
+    home, draw, away = softmax(features, weights)
+    return states.where(~_date_before(predict_from)).select(
+        *MATCH_KEY, "minute", "lead", home.alias("p_home"), draw.alias("p_draw"), away.alias("p_away"))
 
 
 def in_play_odds_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -294,21 +294,20 @@ SELECT date, home_team, away_team,
 FROM agg WHERE frh = home_score AND fra = away_score AND max_deficit >= 1"""
 
 
-def lead_steps(goals: DataFrame, results: DataFrame) -> DataFrame:
+def lead_steps(goals: DataFrame, matches: DataFrame) -> DataFrame:
     """Lead of the home side after each minute with a goal record, and what that minute changed.
 
-    Only matches whose recorded goals add up to the score take part. ``first``
-    marks one row of each match; a match without goal records has only that
-    row, without a minute.
+    Only those of the scored ``matches`` take part whose recorded goals add up to the
+    score. ``first`` marks one row of each match; a match without goal records has only
+    that row, without a minute.
     """
     per_minute = distinct_goals(goals).where(F.col("minute").between(1, 120)).groupBy(*MATCH_KEY, "minute").agg(
         F.sum(side_goals("home_team")).alias("h"), F.sum(side_goals("away_team")).alias("a"))
     match = Window.partitionBy(*MATCH_KEY)
     upto = match.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
     total = {s: F.coalesce(F.sum(s).over(match), F.lit(0)) for s in ("h", "a")}
-    return scored(current_results(results, "neutral")).select(*MATCH_KEY, "neutral", "home_score", "away_score") \
-        .join(per_minute, MATCH_KEY, "left").select(
-            *MATCH_KEY, "neutral", "home_score", "away_score", "minute", (F.col("h") - F.col("a")).alias("change"),
+    return matches.join(per_minute, MATCH_KEY, "left").select(
+            *matches.columns, "minute", (F.col("h") - F.col("a")).alias("change"),
             F.sum(F.col("h") - F.col("a")).over(upto).alias("lead"), total["h"].alias("home"), total["a"].alias("away"),
             (F.row_number().over(match.orderBy("minute")) == 1).alias("first")) \
         .where("home = home_score and away = away_score").drop("home", "away")
@@ -321,7 +320,7 @@ def result_by_lead_and_minute(goals: DataFrame, results: DataFrame, last_minute:
     adds rows only where its lead changes; running totals per lead, over a
     table that is bounded by leads and minutes, fill the minutes between.
     """
-    steps = lead_steps(goals, results)
+    steps = lead_steps(goals, scored(current_results(results, "away_score")).select(*MATCH_KEY, "home_score", "away_score"))
 
     def stands(minute: Column, lead: Column, matches: int) -> Column:
         return F.struct(minute.cast("int").alias("minute"), lead.cast("int").alias("lead"),

@@ -1,5 +1,11 @@
 import math
 
+import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
+
+from bandwise.operators.softmax import fit_softmax, softmax
 from bandwise.plans import models
 from bandwise.plans.football import GOAL_RECORDS_SQL, SCORED_RESULTS_SQL, current_results, scored
 from bandwise.sources.tables import Tables
@@ -72,6 +78,19 @@ def test_in_play_odds_follow_the_goals(spark, data_dir):
     assert loss <= -0.8 * sum(math.log(freq[outcome]) for outcome in expected.values())
 
 
+def test_probabilities_are_fitted_in_few_passes(spark):
+    """Features that nearly repeat each other cost a gradient method hundreds of passes."""
+    rows = spark.range(4000).select((F.floor(F.rand(1) * 8) / 8).alias("a"), F.rand(2).alias("along"), F.rand(3).alias("c")).selectExpr(
+        "a", "along", "CASE WHEN a + along > 1.2 + c / 4 THEN 0 WHEN along > c THEN 1 ELSE 2 END AS label").persist()
+    features = [F.col("a"), F.sqrt("a"), F.lit(1.0), F.col("along"), F.col("along") * F.col("a")]
+    fitted = softmax(features, fit_softmax(rows, ["a"], features, 3, penalty=1e-4, passes=15))
+    data = rows.withColumn("features", array_to_vector(F.array(*features)))
+    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=1000, tol=1e-12).fit(data)
+    assert model.summary.totalIterations > 15
+    for got in model.transform(data).select(vector_to_array("probability"), *fitted).collect():
+        assert list(got[1:]) == pytest.approx(got[0], abs=1e-3) and sum(got[1:]) == pytest.approx(1)
+
+
 def _deviance(y, mu):
     return 2 * ((y * math.log(y / mu) if y > 0 else 0.0) - (y - mu))
 
